@@ -73,8 +73,10 @@ def weekday_sunday_first(d: Column) -> Column:
 
 def weekday_name(day_of_week_monday_first: Column) -> Column:
     """Full English weekday name for a Monday-first weekday number."""
-    names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
-    return F.element_at(names, day_of_week_monday_first)
+    name = F.when(day_of_week_monday_first == 1, WEEKDAY_NAMES[0])
+    for number, label in enumerate(WEEKDAY_NAMES[1:], start=2):
+        name = name.when(day_of_week_monday_first == number, label)
+    return name
 
 
 def rush_flag(hour: Column) -> Column:

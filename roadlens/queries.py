@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.plans import hours
+from roadlens.plans import cube, flow, hours, locations, selections, trends
 from roadlens.plans.incidents import clean_incidents as _clean_incidents
 from roadlens.sources import tables
 
@@ -41,3 +41,103 @@ def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_average_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours.daily_average_by_hour(incidents(spark, data_dir))
+
+
+def flow_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flow.flow_patterns(incidents(spark, data_dir))
+
+
+def flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flow.flow_matrix(incidents(spark, data_dir))
+
+
+def flow_matrix_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flow.flow_matrix_mean(incidents(spark, data_dir))
+
+
+def weekday_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flow.weekday_names(incidents(spark, data_dir))
+
+
+def location_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return locations.location_stats(incidents(spark, data_dir))
+
+
+def congested_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return locations.congested_locations(incidents(spark, data_dir))
+
+
+def congestion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return locations.congestion_summary(incidents(spark, data_dir))
+
+
+def top_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return locations.top_areas(incidents(spark, data_dir))
+
+
+def rank_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return locations.rank_locations(incidents(spark, data_dir))
+
+
+def rush_hour_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return locations.rush_hour_hotspots(incidents(spark, data_dir))
+
+
+def top_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return locations.top_hotspots(incidents(spark, data_dir))
+
+
+def top_hours_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return locations.top_hours_per_area(incidents(spark, data_dir))
+
+
+def rush_share_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return locations.rush_share_by_area(incidents(spark, data_dir))
+
+
+def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.monthly_trend(incidents(spark, data_dir))
+
+
+def yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.yearly_summary(incidents(spark, data_dir))
+
+
+def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.monthly_series(incidents(spark, data_dir))
+
+
+def series_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.series_stats(incidents(spark, data_dir))
+
+
+def month_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.month_of_year(incidents(spark, data_dir))
+
+
+def monthly_series_gapfilled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.monthly_series_gapfilled(incidents(spark, data_dir))
+
+
+def rolling_monthly_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.rolling_monthly_average(incidents(spark, data_dir))
+
+
+def year_over_year_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.year_over_year_by_area(incidents(spark, data_dir))
+
+
+def anomalous_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.anomalous_days(incidents(spark, data_dir))
+
+
+def report_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cube.report_cube(incidents(spark, data_dir))
+
+
+def filter_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    return selections.morning_rush_2019(incidents(spark, data_dir))
+
+
+def keyed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return selections.sample_incidents(incidents(spark, data_dir))
