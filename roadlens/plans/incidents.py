@@ -28,8 +28,27 @@ def clean_incidents(raw: DataFrame) -> DataFrame:
 _WS = UNICODE_SPACE_CLASS
 
 
+def text_clean_sql(expr: str) -> str:
+    """DuckDB: strip Unicode whitespace, upper-case, blank to NULL."""
+    return f"nullif(upper(regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')), '')"
+
+
+def strip_sql(expr: str) -> str:
+    """DuckDB: strip Unicode whitespace at both ends."""
+    return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def date_parse_sql(expr: str) -> str:
+    """DuckDB: the report-date rule (M/D/YYYY with optional time, or YYYY-MM-DD) as a DATE."""
+    return (
+        f"CAST(CASE WHEN regexp_matches({expr}, '{MDY_PATTERN}') "
+        f"THEN try_strptime(regexp_extract({expr}, '^(\\d{{1,2}}/\\d{{1,2}}/\\d{{4}})', 1), '%m/%d/%Y') "
+        f"WHEN regexp_matches({expr}, '{ISO_PATTERN}') THEN try_strptime({expr}, '%Y-%m-%d') END AS DATE)"
+    )
+
+
 def _normalized_sql(column: str) -> str:
-    return f"nullif(upper(regexp_replace({column}, '^{_WS}+|{_WS}+$', '', 'g')), '') AS {column}"
+    return f"{text_clean_sql(column)} AS {column}"
 
 
 def _normalized_select_sql() -> str:
@@ -50,13 +69,7 @@ WITH nonempty AS (
   SELECT {_normalized_select_sql()}
   FROM distinct_rows
 ), dated AS (
-  SELECT *,
-    CAST(CASE
-      WHEN regexp_matches(date_occurred, '{MDY_PATTERN}')
-        THEN try_strptime(regexp_extract(date_occurred, '^(\\d{{1,2}}/\\d{{1,2}}/\\d{{4}})', 1), '%m/%d/%Y')
-      WHEN regexp_matches(date_occurred, '{ISO_PATTERN}')
-        THEN try_strptime(date_occurred, '%Y-%m-%d')
-    END AS DATE) AS occurred_date
+  SELECT *, {date_parse_sql("date_occurred")} AS occurred_date
   FROM normalized
 ), timed AS (
   SELECT *,

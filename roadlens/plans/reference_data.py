@@ -1,0 +1,29 @@
+"""Reports that join incidents or raw reports with the area and district directories."""
+
+from __future__ import annotations
+
+from roadlens.operators.directory import (
+    area_spellings,
+    bureau_summary,
+    district_hotspots,
+    enrich_areas,
+)
+
+__all__ = ["area_spellings", "bureau_summary", "district_hotspots", "enrich_areas"]
+
+ENRICH_AREAS_SQL = """
+SELECT i.dr_number, i.area_id, i.occurred_date, i.hour, a.area_name AS directory_name, a.bureau
+FROM incidents i JOIN area_directory a ON i.area_id = a.area_id
+"""
+
+BUREAU_SUMMARY_SQL = """
+SELECT a.bureau, count(*) AS incident_count, count(DISTINCT i.area_id) AS areas
+FROM incidents i JOIN area_directory a ON i.area_id = a.area_id
+GROUP BY a.bureau ORDER BY incident_count DESC, a.bureau
+"""
+
+DISTRICT_HOTSPOTS_SQL = """
+SELECT d.district_id, d.area_id, d.centroid_lat, d.centroid_lon, count(*) AS incident_count
+FROM incidents i JOIN district_directory d ON i.reporting_district = d.district_id
+GROUP BY ALL ORDER BY incident_count DESC, d.district_id LIMIT 25
+"""

@@ -9,8 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.plans import cube, flow, hours, locations, selections, trends
+from roadlens.operators.cleaning import drop_empty_rows
+from roadlens.plans import (
+    cube,
+    delays,
+    flow,
+    hours,
+    locations,
+    quality,
+    reference_data,
+    selections,
+    trends,
+)
 from roadlens.plans.incidents import clean_incidents as _clean_incidents
+from roadlens.session import run_dir
 from roadlens.sources import tables
 
 
@@ -141,3 +153,75 @@ def filter_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return selections.sample_incidents(incidents(spark, data_dir))
+
+
+def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.table_summary(tables.collision_reports(spark, data_dir))
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.null_profile(tables.collision_reports(spark, data_dir))
+
+
+def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.cleaning_audit(tables.collision_reports(spark, data_dir))
+
+
+def sample_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.sample_preview(tables.collision_reports(spark, data_dir))
+
+
+def _validated(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    path = f"{run_dir(spark, 'quarantine')}/quarantine"
+    summary, _ = quality.validate_and_quarantine(
+        tables.collision_reports(spark, data_dir),
+        tables.area_directory(spark, data_dir),
+        tables.district_directory(spark, data_dir),
+        path,
+    )
+    return summary, path
+
+
+def validate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule violation counts; the failing rows are written to a quarantine table."""
+    return _validated(spark, data_dir)[0]
+
+
+def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine table written by the validation job, read back."""
+    return quality.read_quarantine(spark, _validated(spark, data_dir)[1])
+
+
+def enrich_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reference_data.enrich_areas(incidents(spark, data_dir), tables.area_directory(spark, data_dir))
+
+
+def bureau_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reference_data.bureau_summary(incidents(spark, data_dir), tables.area_directory(spark, data_dir))
+
+
+def area_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = drop_empty_rows(tables.collision_reports(spark, data_dir))
+    return reference_data.area_spellings(raw, tables.area_directory(spark, data_dir))
+
+
+def district_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reference_data.district_hotspots(
+        incidents(spark, data_dir), tables.district_directory(spark, data_dir)
+    )
+
+
+def reporting_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delays.reporting_delay_stats(incidents(spark, data_dir))
+
+
+def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delays.approx_delay_percentiles(incidents(spark, data_dir))
+
+
+def approx_distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delays.approx_distinct_addresses(incidents(spark, data_dir))
+
+
+def heavy_hitter_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delays.heavy_hitter_addresses(incidents(spark, data_dir))
