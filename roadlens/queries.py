@@ -23,7 +23,7 @@ from roadlens.plans import (
 )
 from roadlens.plans.incidents import clean_incidents as _clean_incidents
 from roadlens.session import run_dir
-from roadlens.sources import tables
+from roadlens.sources import feed, tables
 
 
 def incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,3 +225,13 @@ def approx_distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_hitter_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.heavy_hitter_addresses(incidents(spark, data_dir))
+
+
+def csv_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed report rows parsed from the raw CSV export lines (bad lines are left out)."""
+    rows, _ = feed.parse_feed(tables.feed_lines(spark, data_dir))
+    return rows
+
+
+def feed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.file_summary(tables.feed_lines(spark, data_dir))
