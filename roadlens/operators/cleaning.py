@@ -27,8 +27,17 @@ from roadlens.functions.text import clean_text, trim_spaces_upper
 IDENTIFIER_COLUMNS = ("report_id", "case_id", "dr_number")
 
 
+def set_columns(df: DataFrame) -> Column:
+    """Number of non-NULL columns in the row.
+
+    Written as a sum rather than a chain of ORs: the optimizer's constraint
+    inference expands long OR chains combinatorially.
+    """
+    return reduce(lambda a, b: a + b, [F.col(c).isNotNull().cast("int") for c in _quoted(df)])
+
+
 def _any_set(df: DataFrame) -> Column:
-    return reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in _quoted(df)])
+    return set_columns(df) > 0
 
 
 def _quoted(df: DataFrame) -> list[str]:
@@ -37,7 +46,7 @@ def _quoted(df: DataFrame) -> list[str]:
 
 def empty_row(df: DataFrame) -> Column:
     """True when every column of the row is NULL."""
-    return ~_any_set(df)
+    return set_columns(df) == 0
 
 
 def drop_empty_rows(df: DataFrame) -> DataFrame:

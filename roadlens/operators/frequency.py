@@ -22,12 +22,16 @@ def count_by(
     keys: Sequence[str],
     name: str = "incident_count",
     timed_col: str | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Rows per distinct key combination; NULL keys form their own group.
 
     With ``timed_col``, also ``timed_count``: rows of the group where that
-    column is not NULL.
+    column is not NULL. With ``weight``, each row counts ``weight`` times, so
+    counts can be re-summed from a pre-aggregated table.
     """
+    if weight is not None:
+        return df.groupBy(*keys).agg(F.sum(weight).cast("long").alias(name))
     aggs = [F.count(F.lit(1)).alias(name)]
     if timed_col is not None:
         aggs.append(F.count(F.col(timed_col)).alias("timed_count"))

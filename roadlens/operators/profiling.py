@@ -33,7 +33,8 @@ def table_summary(df: DataFrame) -> DataFrame:
     )
 
 
-def _missing(f: T.StructField):
+def missing(f: T.StructField):
+    """NULL, or NaN for floating-point columns."""
     c = F.col(f"`{f.name}`")
     if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
         return c.isNull() | F.isnan(c)
@@ -49,7 +50,7 @@ def null_profile(df: DataFrame, top: int | None = None) -> DataFrame:
     names = [f"c{i}" for i in range(len(df.columns))]
     wide = df.agg(
         F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(_missing(f)).alias(n) for f, n in zip(df.schema.fields, names)],
+        *[F.count_if(missing(f)).alias(n) for f, n in zip(df.schema.fields, names)],
     )
     long = wide.unpivot("_rows", names, "_col", "null_count")
     labels = F.create_map(*[x for n, c in zip(names, df.columns) for x in (F.lit(n), F.lit(c))])

@@ -28,13 +28,17 @@ def _timed_and_dated(incidents: DataFrame) -> DataFrame:
     return incidents.where(F.col("hour").isNotNull() & F.col("day_of_week").isNotNull())
 
 
-def flow_matrix(incidents: DataFrame) -> DataFrame:
+def flow_matrix(incidents: DataFrame, weight: str | None = None) -> DataFrame:
     """One row per hour and a count column per weekday (``day_1`` = Monday), zero-filled.
 
     The seven cells are conditional counts of one hash aggregate, so the matrix
     always has seven columns, even when a weekday never occurs.
     """
-    cells = {f"day_{d}": F.count_if(F.col("day_of_week") == d) for d in WEEKDAYS}
+    w = F.lit(1) if weight is None else F.col(weight)
+    cells = {
+        f"day_{d}": F.coalesce(F.sum(F.when(F.col("day_of_week") == d, w)), F.lit(0)).cast("long")
+        for d in WEEKDAYS
+    }
     return (
         _timed_and_dated(incidents)
         .groupBy("hour")

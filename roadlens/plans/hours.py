@@ -39,10 +39,10 @@ def peak_hours(incidents: DataFrame, threshold: float = PEAK_THRESHOLD) -> DataF
     )
 
 
-def hour_ranking(incidents: DataFrame) -> DataFrame:
+def hour_ranking(incidents: DataFrame, weight: str | None = None) -> DataFrame:
     """Hours with an incident count and an ``HH:00`` label, busiest first; NULL hours left out."""
     return (
-        count_by(incidents.where(F.col("hour").isNotNull()), ["hour"])
+        count_by(incidents.where(F.col("hour").isNotNull()), ["hour"], weight=weight)
         .withColumn("hour_label", hour_label(F.col("hour")))
         .orderBy(*busiest_first("incident_count", "hour"))
     )

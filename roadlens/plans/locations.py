@@ -54,9 +54,9 @@ def congestion_summary(incidents: DataFrame, location: str = "address") -> DataF
     )
 
 
-def top_areas(incidents: DataFrame, k: int = 20) -> DataFrame:
+def top_areas(incidents: DataFrame, k: int = 20, weight: str | None = None) -> DataFrame:
     """The ``k`` areas with most incidents; ties by name."""
-    counts = count_by(incidents.where(F.col("area_name").isNotNull()), ["area_name"])
+    counts = count_by(incidents.where(F.col("area_name").isNotNull()), ["area_name"], weight=weight)
     return top_k(counts, busiest_first("incident_count", "area_name"), k)
 
 
@@ -78,11 +78,11 @@ def rush_hour_hotspots(incidents: DataFrame, hours: tuple[int, ...] = RUSH_HOURS
     )
 
 
-def top_hotspots(incidents: DataFrame, k: int = 30) -> DataFrame:
+def top_hotspots(incidents: DataFrame, k: int = 30, weight: str | None = None) -> DataFrame:
     """The ``k`` busiest (area, hour) pairs over all hours; NULL keys left out."""
     known = incidents.where(F.col("area_name").isNotNull() & F.col("hour").isNotNull())
     return top_k(
-        count_by(known, ["area_name", "hour"]),
+        count_by(known, ["area_name", "hour"], weight=weight),
         busiest_first("incident_count", "area_name", "hour"),
         k,
     )

@@ -44,10 +44,10 @@ def _dated(incidents: DataFrame) -> DataFrame:
     return incidents.where(F.col("year").isNotNull() & F.col("month").isNotNull())
 
 
-def monthly_series(incidents: DataFrame) -> DataFrame:
+def monthly_series(incidents: DataFrame, weight: str | None = None) -> DataFrame:
     """Observed months with their count and a YYYY-MM label, oldest first."""
     return (
-        count_by(_dated(incidents), ["year", "month"])
+        count_by(_dated(incidents), ["year", "month"], weight=weight)
         .withColumn("year_month", month_label(F.col("year"), F.col("month")))
         .orderBy("year", "month")
     )

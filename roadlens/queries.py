@@ -15,6 +15,7 @@ from roadlens.plans import (
     delays,
     flow,
     hours,
+    jobs,
     locations,
     quality,
     reference_data,
@@ -23,7 +24,7 @@ from roadlens.plans import (
 )
 from roadlens.plans.incidents import clean_incidents as _clean_incidents
 from roadlens.session import run_dir
-from roadlens.sources import feed, tables
+from roadlens.sources import feed, tables, versioned
 
 
 def incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,3 +236,43 @@ def csv_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.file_summary(tables.feed_lines(spark, data_dir))
+
+
+def _preprocessed(spark: SparkSession, data_dir: str) -> jobs.PreprocessResult:
+    raw = tables.collision_reports(spark, data_dir)
+    return jobs.preprocess_job(raw, f"{run_dir(spark, 'preprocess')}/processed")
+
+
+def preprocess_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the preprocessing job and return the processed table it wrote."""
+    result = _preprocessed(spark, data_dir)
+    return spark.read.parquet(result.table_path)
+
+
+def preprocess_job_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the normalising preprocessing job and return the table it wrote."""
+    raw = tables.collision_reports(spark, data_dir)
+    result = jobs.preprocess_job_normalized(raw, f"{run_dir(spark, 'preprocess-normalized')}/processed")
+    return spark.read.parquet(result.table_path)
+
+
+def report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preprocess, then write the five standard reports from the processed table."""
+    base = run_dir(spark, "report-job")
+    raw = tables.collision_reports(spark, data_dir)
+    jobs.preprocess_job(raw, f"{base}/processed")
+    processed = versioned.read_latest(spark, f"{base}/processed")
+    return jobs.report_job(processed, f"{base}/reports")
+
+
+def processed_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the processed incidents as CSV files and read the export back."""
+    folder = jobs.export_csv(incidents(spark, data_dir), f"{run_dir(spark, 'csv-export')}/incidents")
+    return jobs.read_exported_csv(spark, folder)
+
+
+def cleaned_table_save(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the cleaned reports (no calendar features) and read the table back."""
+    raw = tables.collision_reports(spark, data_dir)
+    folder = jobs.save_cleaned_table(raw, f"{run_dir(spark, 'cleaned')}/cleaned")
+    return spark.read.parquet(folder)
