@@ -15,6 +15,7 @@ from roadlens.plans import (
     delays,
     flow,
     hours,
+    incremental,
     jobs,
     locations,
     quality,
@@ -276,3 +277,21 @@ def cleaned_table_save(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = tables.collision_reports(spark, data_dir)
     folder = jobs.save_cleaned_table(raw, f"{run_dir(spark, 'cleaned')}/cleaned")
     return spark.read.parquet(folder)
+
+
+def incremental_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the incremental preprocessing on the report table and return the processed table.
+
+    On a fresh table path every current row is new; later runs on a growing
+    feed append only what arrived since.
+    """
+    table = f"{run_dir(spark, 'incremental')}/processed"
+    incremental.process_new_reports(tables.collision_reports(spark, data_dir), table)
+    return incremental.read_processed(spark, table)
+
+
+def upsert_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the report table into a current-reports table and return that table."""
+    table = f"{run_dir(spark, 'current-reports')}/reports"
+    folder = incremental.merge_latest_versions(tables.collision_reports(spark, data_dir), table)
+    return spark.read.parquet(folder)
