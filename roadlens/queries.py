@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadlens.operators import forecast, spatial
 from roadlens.operators.cleaning import drop_empty_rows
 from roadlens.plans import (
     cube,
@@ -295,3 +296,15 @@ def upsert_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"{run_dir(spark, 'current-reports')}/reports"
     folder = incremental.merge_latest_versions(tables.collision_reports(spark, data_dir), table)
     return spark.read.parquet(folder)
+
+
+def hotspot_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spatial.hotspot_zones(incidents(spark, data_dir))
+
+
+def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spatial.hotspot_clusters(incidents(spark, data_dir))
+
+
+def collision_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.forecast_counts(incidents(spark, data_dir))
