@@ -15,8 +15,6 @@ large, leaves each map task as a single row.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,17 +25,14 @@ from roadlens.functions.text import clean_text, trim_spaces_upper
 IDENTIFIER_COLUMNS = ("report_id", "case_id", "dr_number")
 
 
-def set_columns(df: DataFrame) -> Column:
-    """Number of non-NULL columns in the row.
+def _any_set(df: DataFrame) -> Column:
+    """True when at least one column of the row is not NULL.
 
-    Written as a sum rather than a chain of ORs: the optimizer's constraint
-    inference expands long OR chains combinatorially.
+    Written as one ``greatest`` over the per-column tests rather than a chain
+    of ORs or additions: the optimizer's constraint inference expands such
+    chains combinatorially on wide tables.
     """
-    return reduce(lambda a, b: a + b, [F.col(c).isNotNull().cast("int") for c in _quoted(df)])
-
-
-def _any_set(df: DataFrame) -> Column:
-    return set_columns(df) > 0
+    return F.greatest(*[F.col(c).isNotNull() for c in _quoted(df)])
 
 
 def _quoted(df: DataFrame) -> list[str]:
@@ -46,7 +41,7 @@ def _quoted(df: DataFrame) -> list[str]:
 
 def empty_row(df: DataFrame) -> Column:
     """True when every column of the row is NULL."""
-    return set_columns(df) == 0
+    return ~_any_set(df)
 
 
 def drop_empty_rows(df: DataFrame) -> DataFrame:

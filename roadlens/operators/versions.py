@@ -54,7 +54,7 @@ def version_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def _preference() -> Column:
+def preference() -> Column:
     """Sort key: the smallest key is the current version."""
     parts: list[Column] = [
         F.col("ingest_ts").isNull(),
@@ -70,7 +70,7 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     value = F.struct(*[F.col(c) for c in VERSION_COLUMNS[1:]])
     return (
         versions.groupBy("dr_number")
-        .agg(F.min_by(value, _preference()).alias("_v"))
+        .agg(F.min_by(value, preference()).alias("_v"))
         .select("dr_number", "_v.*")
     )
 
