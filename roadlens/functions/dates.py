@@ -21,32 +21,19 @@ RUSH_HOURS = (7, 8, 9, 16, 17, 18)
 WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
-def _ymd_date(y: Column, m: Column, d: Column) -> Column:
-    text = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.try_to_date(text, "yyyy-MM-dd")
-
-
 def parse_report_date(c: Column) -> Column:
     """Read a typed report date as a DATE.
 
     Accepts M/D/YYYY (optionally with a trailing clock time) and YYYY-MM-DD.
     Impossible dates such as 02/30/2019 and any other text give NULL.
+
+    One ``regexp_replace`` rewrites month/day/year text as year-month-day, one
+    ``rlike`` checks the shape and a strict ``try_to_date`` validates the
+    calendar date; the expression stays cheap when the optimizer copies it
+    into filters below a shuffle.
     """
-    mdy = _ymd_date(
-        F.regexp_extract(c, MDY_PATTERN, 3),
-        F.regexp_extract(c, MDY_PATTERN, 1),
-        F.regexp_extract(c, MDY_PATTERN, 2),
-    )
-    iso = _ymd_date(
-        F.regexp_extract(c, ISO_PATTERN, 1),
-        F.regexp_extract(c, ISO_PATTERN, 2),
-        F.regexp_extract(c, ISO_PATTERN, 3),
-    )
-    return (
-        F.when(c.rlike(MDY_PATTERN), mdy)
-        .when(c.rlike(ISO_PATTERN), iso)
-        .cast("date")
-    )
+    canonical = F.regexp_replace(c, MDY_PATTERN, "$3-$1-$2")
+    return F.when(canonical.rlike(ISO_PATTERN), F.try_to_date(canonical, "yyyy-M-d"))
 
 
 def hour_from_hhmm(hhmm: Column, date: Column | None = None) -> Column:

@@ -22,8 +22,7 @@ def strip_unicode(c: Column) -> Column:
 
 def clean_text(c: Column) -> Column:
     """Strip Unicode whitespace at both ends and upper-case; a blank result is NULL."""
-    stripped = F.upper(strip_unicode(c))
-    return F.when(stripped != "", stripped)
+    return F.nullif(F.upper(strip_unicode(c)), F.lit(""))
 
 
 def trim_spaces_upper(c: Column) -> Column:

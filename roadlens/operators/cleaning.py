@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadlens.functions.text import clean_text, trim_spaces_upper
+from roadlens.functions.text import clean_text, strip_unicode, trim_spaces_upper
 
 # Identifier columns dropped by the normalising cleaner (compared lower-cased).
 IDENTIFIER_COLUMNS = ("report_id", "case_id", "dr_number")
@@ -70,11 +70,26 @@ def normalize_text_spaces_only(df: DataFrame, columns: list[str] | None = None)
     return df.withColumns({c: trim_spaces_upper(F.col(f"`{c}`")) for c in cols})
 
 
+def fill_text(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Missing text becomes ``''``, then strip Unicode whitespace and upper-case."""
+    cols = string_columns(df) if columns is None else columns
+    return df.withColumns({c: F.upper(strip_unicode(F.coalesce(F.col(f"`{c}`"), F.lit("")))) for c in cols})
+
+
 def drop_identifier_columns(df: DataFrame, names: tuple[str, ...] = IDENTIFIER_COLUMNS) -> DataFrame:
     """Drop columns whose lower-cased name is one of ``names``."""
     return df.drop(*[c for c in df.columns if c.lower() in names])
 
 
-def clean_exact(df: DataFrame) -> DataFrame:
-    """Default cleaning: drop empty rows, drop exact copies, then normalise text."""
-    return df.transform(drop_empty_rows).transform(drop_exact_copies).transform(normalize_text)
+def clean_exact(df: DataFrame, blanks: str = "null") -> DataFrame:
+    """Default cleaning: drop empty rows, drop exact copies, then normalise text.
+
+    ``blanks`` picks what missing or blank text becomes: ``"null"`` (default)
+    or ``"empty"`` (missing text filled with ``''``).
+    """
+    rows = df.transform(drop_empty_rows).transform(drop_exact_copies)
+    if blanks == "empty":
+        return fill_text(rows)
+    if blanks != "null":
+        raise ValueError("blanks must be 'null' or 'empty'")
+    return normalize_text(rows)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.dates import hour_label
+from roadlens.operators.features import add_timestamp_features
 from roadlens.operators.frequency import (
     busiest_first,
     count_by,
@@ -68,6 +69,13 @@ def daily_average_by_hour(incidents: DataFrame) -> DataFrame:
     )
 
 
+def arrival_hour_profile(incidents: DataFrame) -> DataFrame:
+    """Incidents per hour of arrival in the feed (hour of ``ingest_ts``) with their share."""
+    arrivals = add_timestamp_features(incidents.select("ingest_ts"), "ingest_ts")
+    counts = count_by(arrivals, ["hour"]).withColumnRenamed("hour", "arrival_hour")
+    return with_percentage(counts, total_of(counts)).orderBy(F.col("arrival_hour").asc_nulls_last())
+
+
 # DuckDB SQL for the reports above, over ``incidents``.
 HOURLY_DISTRIBUTION_SQL = """
 SELECT hour, incident_count, timed_count,
@@ -106,3 +114,14 @@ SELECT hour, count(*) AS incident_count,
 FROM incidents WHERE occurred_date IS NOT NULL AND hour IS NOT NULL
 GROUP BY hour ORDER BY hour
 """
+
+ARRIVAL_HOUR_PROFILE_SQL = """
+SELECT arrival_hour, incident_count,
+  CAST((incident_count * 20000 + total) // (2 * total) AS DOUBLE) / 100 AS percentage
+FROM (
+  SELECT CAST(hour(ingest_ts) AS INTEGER) AS arrival_hour, count(*) AS incident_count,
+    sum(count(*)) OVER () AS total
+  FROM incidents GROUP BY 1
+)
+ORDER BY arrival_hour NULLS LAST
+"""

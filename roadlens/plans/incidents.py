@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from roadlens.operators.cleaning import clean_exact
+from pyspark.sql import functions as F
+
+from roadlens.functions.text import clean_text
+from roadlens.operators.cleaning import drop_empty_rows, normalize_text, string_columns
 from roadlens.operators.features import add_calendar_features
 from roadlens.functions.dates import ISO_PATTERN, MDY_PATTERN
 from roadlens.functions.text import UNICODE_SPACE_CLASS
@@ -17,10 +20,22 @@ def clean_incidents(raw: DataFrame) -> DataFrame:
     Drops empty rows and exact copies (compared as stored), normalises text
     (strip Unicode whitespace, upper-case, blank becomes NULL) and adds
     ``occurred_date, hour, day_of_week (Monday = 1), month, year, is_rush``.
+
+    The calendar features are pure functions of the raw columns, so they are
+    computed once per raw row before the copy-removing shuffle and carried
+    through it. Filters on
+    features then run on the computed columns after the shuffle instead of
+    repeating the date parsing below it.
     """
+    features = add_calendar_features(
+        drop_empty_rows(raw).withColumn("_date_text", clean_text(F.col("date_occurred"))),
+        date_col="_date_text",
+    ).drop("_date_text")
+    # The features are functions of the raw columns, so de-duplicating on every
+    # column groups exactly the rows that are equal in the raw columns.
     return (
-        raw.transform(clean_exact)
-        .transform(add_calendar_features)
+        features.dropDuplicates()
+        .transform(normalize_text, string_columns(raw))
         .select(*PROCESSED_COLUMNS)
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.operators import profiling, validation
+from roadlens.operators.features import auto_timestamps
 from roadlens.plans.incidents import date_parse_sql, strip_sql, text_clean_sql
 from roadlens.schema import RAW_COLUMNS
 
@@ -26,6 +27,11 @@ def sample_preview(raw: DataFrame) -> DataFrame:
     return profiling.preview(raw, 5)
 
 
+def converted_reports(raw: DataFrame) -> DataFrame:
+    """Raw reports with date- and time-named text columns converted to timestamps where they parse."""
+    return auto_timestamps(raw)
+
+
 def validate_and_quarantine(
     raw: DataFrame, areas: DataFrame, districts: DataFrame, quarantine_path: str
 ) -> tuple[DataFrame, DataFrame]:

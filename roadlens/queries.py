@@ -308,3 +308,12 @@ def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collision_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_counts(incidents(spark, data_dir))
+
+
+def auto_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw reports with their date text converted to timestamps where any row parses."""
+    return quality.converted_reports(tables.collision_reports(spark, data_dir))
+
+
+def arrival_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hours.arrival_hour_profile(incidents(spark, data_dir))

@@ -96,6 +96,19 @@ def split_fields(line: Column) -> Column:
     )
 
 
+def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns``, evaluated once per row.
+
+    The values are produced by a generator (``inline`` of a one-element
+    array). The optimizer does not copy generator output into filters pushed
+    below it, whereas plain projected columns are copied into every pushed-down
+    predicate that uses them; for the regular-expression field split that would
+    mean dozens of evaluations per line.
+    """
+    packed = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
 def _is_blank(line: Column) -> Column:
     return strip_unicode(line) == ""
 
@@ -112,17 +125,17 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         split_fields(F.col("line")).alias("header_fields"),
     )
     joined = lines.join(headers, "file_name", "left")
-    fields = split_fields(F.col("line"))
-    well_formed = F.col("line").rlike(WELL_FORMED)
+    line = F.col("line")
+    with_fields = evaluate_once(joined, fields=split_fields(line))
     kind = (
         F.when(F.col("line_no") == 1, "first")
-        .when(_is_blank(F.col("line")), "blank")
-        .when(F.col("line") == F.col("header_line"), "header")
-        .when(~well_formed, "malformed")
-        .when(F.size(fields) != F.size(F.col("header_fields")), "malformed")
+        .when(_is_blank(line), "blank")
+        .when(line == F.col("header_line"), "header")
+        .when(~line.rlike(WELL_FORMED), "malformed")
+        .when(F.size("fields") != F.size(F.col("header_fields")), "malformed")
         .otherwise("candidate")
     )
-    return joined.withColumns({"fields": fields, "kind": kind})
+    return evaluate_once(with_fields, kind=kind)
 
 
 def _null_token(v: Column) -> Column:
@@ -160,17 +173,16 @@ def parse_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     line, reason``.
     """
     classified = classify_lines(lines)
-    candidates = classified.where(F.col("kind") == "candidate").withColumn(
-        "_fields",
+    candidates = evaluate_once(
+        classified.where(F.col("kind") == "candidate"),
         # Guarded so the map is only built where the sizes agree, whatever order
         # the optimizer evaluates the filters in.
-        F.when(
+        _fields=F.when(
             F.size("header_fields") == F.size("fields"),
             F.map_from_arrays(F.col("header_fields"), F.col("fields")),
         ),
     )
-    cols = typed_columns(lambda h: F.col("_fields")[h])
-    typed = candidates.withColumns(cols)
+    typed = evaluate_once(candidates, **typed_columns(lambda h: F.col("_fields")[h]))
     unreadable = F.lit(False)
     for column in INTEGER_COLUMNS:
         unreadable = unreadable | (F.col(f"_raw_{column}").isNotNull() & F.col(column).isNull())
@@ -178,7 +190,7 @@ def parse_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("_raw_location").isNotNull()
         & (F.col("latitude").isNull() | F.col("longitude").isNull())
     )
-    typed = typed.withColumn("_unreadable", F.coalesce(unreadable, F.lit(False)))
+    typed = evaluate_once(typed, _unreadable=F.coalesce(unreadable, F.lit(False)))
     rows = typed.where(~F.col("_unreadable")).select(*OUTPUT_COLUMNS)
     bad_fields = typed.where(F.col("_unreadable")).select(
         "file_name", "line_no", "line", F.lit("unreadable").alias("reason")

@@ -11,6 +11,7 @@ CASES = [
     (queries.hour_ranking, hours.HOUR_RANKING_SQL),
     (queries.hourly_profile, hours.HOURLY_PROFILE_SQL),
     (queries.daily_average_by_hour, hours.DAILY_AVERAGE_BY_HOUR_SQL),
+    (queries.arrival_hour_profile, hours.ARRIVAL_HOUR_PROFILE_SQL),
 ]
 
 
