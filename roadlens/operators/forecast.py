@@ -67,7 +67,10 @@ def forecast_counts(incidents: DataFrame, horizon: int = HORIZON, key: str = "ar
     Returns ``key, year, month, year_month, forecast, history_months``;
     forecasts are clipped at 0.
     """
-    series = area_month_series(incidents, key)
+    # The series (areas x months, bounded by the calendar) feeds the fit, the
+    # residuals and the horizon; checkpointing it to the shared checkpoint
+    # folder computes it once and cuts the lineage back to the incidents.
+    series = area_month_series(incidents, key).checkpoint(eager=True)
     lines, seasonal = fit_trend_seasonal(series, key)
     last = series.select(F.max("m")).scalar()
     ahead = lines.select(

@@ -15,6 +15,7 @@ from roadlens.functions.dates import parse_report_date
 from roadlens.functions.numbers import percent_half_up
 from roadlens.functions.text import clean_text, strip_unicode
 from roadlens.operators.cleaning import drop_empty_rows
+from roadlens.operators.projection import evaluate_once
 
 # Rule names, in alphabetical order (the order of failed_rules lists).
 RULES = (
@@ -108,7 +109,7 @@ def rule_counts(flagged: DataFrame) -> DataFrame:
 def quarantine(flagged: DataFrame, raw_columns: list[str]) -> DataFrame:
     """Rows that break at least one rule, with ``failed_rules``."""
     return (
-        flagged.withColumn("failed_rules", failed_rules(flagged))
+        evaluate_once(flagged, failed_rules=failed_rules(flagged))
         .where(F.size("failed_rules") > 0)
         .select(*raw_columns, "failed_rules")
     )

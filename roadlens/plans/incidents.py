@@ -11,7 +11,9 @@ from roadlens.operators.cleaning import drop_empty_rows, normalize_text, string_
 from roadlens.operators.features import add_calendar_features
 from roadlens.functions.dates import ISO_PATTERN, MDY_PATTERN
 from roadlens.functions.text import UNICODE_SPACE_CLASS
-from roadlens.schema import COLLISION_REPORTS, PROCESSED_COLUMNS, RAW_COLUMNS
+from roadlens.schema import COLLISION_REPORTS, FEATURE_FIELDS, PROCESSED_COLUMNS, RAW_COLUMNS
+
+FEATURE_COLUMNS = [f.name for f in FEATURE_FIELDS]
 
 
 def clean_incidents(raw: DataFrame) -> DataFrame:
@@ -23,18 +25,21 @@ def clean_incidents(raw: DataFrame) -> DataFrame:
 
     The calendar features are pure functions of the raw columns, so they are
     computed once per raw row before the copy-removing shuffle and carried
-    through it. Filters on
-    features then run on the computed columns after the shuffle instead of
-    repeating the date parsing below it.
+    through it. Filters on features then run on the computed columns after
+    the shuffle instead of repeating the date parsing below it.
     """
     features = add_calendar_features(
         drop_empty_rows(raw).withColumn("_date_text", clean_text(F.col("date_occurred"))),
         date_col="_date_text",
     ).drop("_date_text")
-    # The features are functions of the raw columns, so de-duplicating on every
-    # column groups exactly the rows that are equal in the raw columns.
+    # One row per group of raw rows equal in every column (NULLs equal). The
+    # features are equal within a group, so any value of each is the value;
+    # features a report does not use are pruned away before the shuffle.
+    distinct = features.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(
+        *[F.any_value(c).alias(c) for c in FEATURE_COLUMNS]
+    )
     return (
-        features.dropDuplicates()
+        distinct
         .transform(normalize_text, string_columns(raw))
         .select(*PROCESSED_COLUMNS)
     )

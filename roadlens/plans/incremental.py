@@ -92,13 +92,16 @@ def process_new_reports(raw: DataFrame, table_path: str) -> int:
             kept = spark.read.schema(COLLISION_REPORTS).parquet(_boundary_path(table_path, last))
             same = [fresh[c].eqNullSafe(kept[c]) for c in RAW_COLUMNS]
             fresh = fresh.join(kept, same, "left_anti")
-    fresh = drop_exact_copies(drop_empty_rows(fresh)).checkpoint(eager=True)
+    # One pass over the arrival-time column only; empty rows have no arrival time.
     newest = fresh.agg(F.max("ingest_ts")).first()[0]
     if names and newest is None:
         return 0
     new_mark = newest if newest is not None else mark
     name = _batch_name(new_mark)
-    at_mark = fresh.where(F.col("ingest_ts") == _ntz(new_mark)) if new_mark else fresh.limit(0)
+    if new_mark is None:
+        at_mark = fresh.limit(0)
+    else:
+        at_mark = drop_exact_copies(drop_empty_rows(fresh.where(F.col("ingest_ts") == _ntz(new_mark))))
     if new_mark is not None and mark is not None and new_mark == mark:
         at_mark = at_mark.unionByName(kept)
     at_mark.write.mode("errorifexists").parquet(_boundary_path(table_path, name))

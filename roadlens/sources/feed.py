@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.text import UNICODE_SPACE_CLASS, strip_unicode
+from roadlens.operators.projection import evaluate_once
 
 # One field: quoted (doubled quotes inside, text may trail the closing quote,
 # as a stray tab does) or unquoted without quotes.
@@ -96,19 +97,6 @@ def split_fields(line: Column) -> Column:
     )
 
 
-def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add ``columns``, evaluated once per row.
-
-    The values are produced by a generator (``inline`` of a one-element
-    array). The optimizer does not copy generator output into filters pushed
-    below it, whereas plain projected columns are copied into every pushed-down
-    predicate that uses them; for the regular-expression field split that would
-    mean dozens of evaluations per line.
-    """
-    packed = F.struct(*[c.alias(name) for name, c in columns.items()])
-    return df.select("*", F.inline(F.array(packed)))
-
-
 def _is_blank(line: Column) -> Column:
     return strip_unicode(line) == ""
 

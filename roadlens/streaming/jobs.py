@@ -188,9 +188,14 @@ def start_feed_files(
     write_bad = changelog.write_changes(quarantine_table)
 
     def parse(batch: DataFrame, batch_id: int) -> None:
-        rows, bad = feed.parse_feed(batch)
-        write_rows(rows, batch_id)
-        write_bad(bad, batch_id)
+        # The batch feeds two writes; keep it for both instead of reading it twice.
+        batch.persist()
+        try:
+            rows, bad = feed.parse_feed(batch)
+            write_rows(rows, batch_id)
+            write_bad(bad, batch_id)
+        finally:
+            batch.unpersist()
 
     writer = feed_line_stream(spark, landing, files_per_batch).writeStream.foreachBatch(parse)
     return _start(spark, writer, trigger, checkpoint)
