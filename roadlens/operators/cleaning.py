@@ -5,8 +5,8 @@ Two cleaning styles are offered.
 * ``clean_exact`` (the default) removes copies by comparing rows exactly as
   stored, then normalises text. Look-alike reports that differ only in case or
   padding stay separate, so distinct reports are never merged by accident.
-* ``clean_normalized`` first drops the report number and normalises text, then
-  removes copies, so look-alike reports merge.
+* ``clean_normalized`` (in :mod:`roadlens.plans.jobs`) first drops the report
+  number and normalises text, then removes copies, so look-alike reports merge.
 
 Copy removal is the only full-width shuffle of the preprocessing. Spark plans it
 as a partial aggregation before the shuffle, so a group of copies, however
@@ -32,7 +32,8 @@ def _any_set(df: DataFrame) -> Column:
     of ORs or additions: the optimizer's constraint inference expands such
     chains combinatorially on wide tables.
     """
-    return F.greatest(*[F.col(c).isNotNull() for c in _quoted(df)])
+    tests = [F.col(c).isNotNull() for c in _quoted(df)]
+    return tests[0] if len(tests) == 1 else F.greatest(*tests)
 
 
 def _quoted(df: DataFrame) -> list[str]:

@@ -21,8 +21,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the session has task slots.
+
+    A small table stored as one Parquet row group is read by a single task,
+    so all per-row work before the first shuffle would run on one core. Such
+    inputs are redistributed round-robin; inputs that already have enough
+    splits (any large table) are returned unchanged, so this never adds a
+    shuffle at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 def collision_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "collision_reports")
+    return spread_small_input(read_table(spark, data_dir, "collision_reports"))
 
 
 def area_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,4 +49,4 @@ def district_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_lines")
+    return spread_small_input(read_table(spark, data_dir, "feed_lines"))

@@ -21,6 +21,7 @@ from roadlens.operators.frequency import busiest_first, total_of, with_percentag
 from roadlens.operators.versions import VERSION_COLUMNS, latest_versions, preference, version_rows
 from roadlens.schema import PROCESSED, RAW_COLUMNS
 from roadlens.sources import feed, versioned
+from roadlens.sources.tables import spread_small_input
 from roadlens.streaming import changelog
 from roadlens.streaming.sources import (
     feed_line_stream,
@@ -189,7 +190,7 @@ def start_feed_files(
 
     def parse(batch: DataFrame, batch_id: int) -> None:
         # The batch feeds two writes; keep it for both instead of reading it twice.
-        batch.persist()
+        batch = spread_small_input(batch).persist()
         try:
             rows, bad = feed.parse_feed(batch)
             write_rows(rows, batch_id)
