@@ -47,6 +47,8 @@ def update_state(spark: SparkSession, arrivals: str, state: str) -> None:
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
         "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
+        # Else every partition's store reserves megabytes of disk before it holds a row.
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     }.items():
         session.conf.set(key, value)
     (
