@@ -11,8 +11,9 @@ MDY_PATTERN = (
     r"^(\d{1,2})/(\d{1,2})/(\d{4})"
     r"(?:\s+\d{1,2}:\d{2}(?::\d{2})?\s*(?:[AaPp][Mm])?)?$"
 )
-# ISO year-month-day.
-ISO_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
+# ISO year-month-day, two digits for month and day.
+ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+_REORDERED = r"^\d{4}-\d{1,2}-\d{1,2}$"
 
 # Hours counted as rush hours: 07:00-09:59 and 16:00-18:59.
 RUSH_HOURS = (7, 8, 9, 16, 17, 18)
@@ -27,13 +28,14 @@ def parse_report_date(c: Column) -> Column:
     Accepts M/D/YYYY (optionally with a trailing clock time) and YYYY-MM-DD.
     Impossible dates such as 02/30/2019 and any other text give NULL.
 
-    One ``regexp_replace`` rewrites month/day/year text as year-month-day, one
-    ``rlike`` checks the shape and a strict ``try_to_date`` validates the
-    calendar date; the expression stays cheap when the optimizer copies it
-    into filters below a shuffle.
+    One ``regexp_replace`` rewrites month/day/year text as year-month-day; text
+    with slashes in any other shape keeps them and fails the check that follows.
+    A strict ``try_to_date`` validates the calendar date.
     """
-    canonical = F.regexp_replace(c, MDY_PATTERN, "$3-$1-$2")
-    return F.when(canonical.rlike(ISO_PATTERN), F.try_to_date(canonical, "yyyy-M-d"))
+    reordered = F.regexp_replace(c, MDY_PATTERN, "$3-$1-$2")
+    return F.when(
+        c.contains("/"), F.when(reordered.rlike(_REORDERED), F.try_to_date(reordered, "yyyy-M-d"))
+    ).when(c.rlike(ISO_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def hour_from_hhmm(hhmm: Column, date: Column | None = None) -> Column:

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-# Name fragments that mark a location column, in order of preference.
-LOCATION_KEYWORDS = ("street", "location", "address", "area", "district")
+# Name fragments that mark a location column.
+LOCATION_KEYWORDS = ("street", "location", "address", "area")
 
 # Name fragments that mark a time-like column.
 TIME_KEYWORDS = ("date", "time")
@@ -27,12 +27,19 @@ def find_column(df: DataFrame, keywords: Sequence[str], exclude: Sequence[str] =
 
 
 def location_column(df: DataFrame, preferred: str | None = None) -> str:
-    """The location key: ``preferred`` when given and present, else the first name match."""
+    """The location key: ``preferred`` when given, else the first match in table order.
+
+    Identifier columns are left out.
+    """
     if preferred is not None:
         if preferred not in df.columns:
             raise ValueError(f"missing location column {preferred!r}; have {df.columns}")
         return preferred
-    return find_column(df, LOCATION_KEYWORDS, exclude=("_id", " id"))
+    for name in df.columns:
+        lower = name.lower()
+        if any(word in lower for word in LOCATION_KEYWORDS) and not lower.endswith(("_id", " id")):
+            return name
+    raise ValueError(f"no location column; have {df.columns}")
 
 
 def time_like_columns(df: DataFrame) -> list[str]:

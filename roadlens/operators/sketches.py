@@ -61,6 +61,8 @@ def heavy_hitters(df: DataFrame, column: str, support: float, error: float) -> D
     summaries = keys.mapInPandas(
         lambda it: misra_gries_batches(it, capacity), _summary_schema(key_type)
     )
+    # Small, and used twice: for the total and for the counts.
+    summaries = summaries.checkpoint()
     n = summaries.select(F.sum("rows")).scalar()
     merged = (
         summaries.where(F.col("key").isNotNull())

@@ -58,7 +58,8 @@ def preference() -> Column:
     """Sort key: the smallest key is the current version."""
     parts: list[Column] = [
         F.col("ingest_ts").isNull(),
-        F.coalesce(-F.unix_micros(F.col("ingest_ts").cast("timestamp")), F.lit(0)),
+        # A difference of local times: the session's time zone plays no part.
+        F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") - F.col("ingest_ts"),
     ]
     for c in TIE_BREAK:
         parts += [F.col(c).isNull(), F.col(c)]

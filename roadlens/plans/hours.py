@@ -57,23 +57,33 @@ def hourly_profile(incidents: DataFrame) -> DataFrame:
 def daily_average_by_hour(incidents: DataFrame) -> DataFrame:
     """Average incidents per day at each hour, over the days that had incidents.
 
-    The day count is a scalar subquery (one number), so the per-hour counts
-    never meet the per-day data in a join.
+    Days and counts both come from one count per day and hour, made once.
     """
     dated = incidents.where(F.col("occurred_date").isNotNull())
-    days = dated.select(F.count_distinct("occurred_date")).scalar()
+    daily = count_by(dated, ["occurred_date", "hour"], name="n").checkpoint()
+    days = daily.select(F.count_distinct("occurred_date")).scalar()
     return (
-        count_by(dated.where(F.col("hour").isNotNull()), ["hour"])
+        count_by(daily.where(F.col("hour").isNotNull()), ["hour"], weight="n")
         .withColumn("daily_average", F.col("incident_count") / days)
         .orderBy("hour")
     )
 
 
 def arrival_hour_profile(incidents: DataFrame) -> DataFrame:
-    """Incidents per hour of arrival in the feed (hour of ``ingest_ts``) with their share."""
-    arrivals = add_timestamp_features(incidents.select("ingest_ts"), "ingest_ts")
-    counts = count_by(arrivals, ["hour"]).withColumnRenamed("hour", "arrival_hour")
-    return with_percentage(counts, total_of(counts)).orderBy(F.col("arrival_hour").asc_nulls_last())
+    """Incidents per weekday (Sunday = 1) and hour of arrival in the feed, with their share."""
+    keys = ["arrival_day_of_week", "arrival_hour", "arrival_is_rush"]
+    counts = count_by(timestamp_features(incidents), keys)
+    return with_percentage(counts, total_of(counts)).orderBy(*[F.col(k).asc_nulls_last() for k in keys])
+
+
+def timestamp_features(incidents: DataFrame) -> DataFrame:
+    """Calendar features of each report's arrival in the feed, as written, without time-zone shift."""
+    features = add_timestamp_features(incidents.select("dr_number", "ingest_ts"), "ingest_ts")
+    return features.select(
+        "dr_number",
+        "ingest_ts",
+        *[F.col(c).alias(f"arrival_{c}") for c in ("hour", "day_of_week", "month", "year", "is_rush")],
+    )
 
 
 # DuckDB SQL for the reports above, over ``incidents``.
@@ -115,13 +125,21 @@ FROM incidents WHERE occurred_date IS NOT NULL AND hour IS NOT NULL
 GROUP BY hour ORDER BY hour
 """
 
-ARRIVAL_HOUR_PROFILE_SQL = """
-SELECT arrival_hour, incident_count,
+TIMESTAMP_FEATURES_SQL = """
+SELECT dr_number, ingest_ts, CAST(hour(ingest_ts) AS INTEGER) AS arrival_hour,
+  CAST(dayofweek(ingest_ts) + 1 AS INTEGER) AS arrival_day_of_week,
+  CAST(month(ingest_ts) AS INTEGER) AS arrival_month, CAST(year(ingest_ts) AS INTEGER) AS arrival_year,
+  CAST(CASE WHEN hour(ingest_ts) IN (7, 8, 9, 16, 17, 18) THEN 1 ELSE 0 END AS INTEGER) AS arrival_is_rush
+FROM incidents
+"""
+
+ARRIVAL_HOUR_PROFILE_SQL = f"""
+SELECT arrival_day_of_week, arrival_hour, arrival_is_rush, incident_count,
   CAST((incident_count * 20000 + total) // (2 * total) AS DOUBLE) / 100 AS percentage
 FROM (
-  SELECT CAST(hour(ingest_ts) AS INTEGER) AS arrival_hour, count(*) AS incident_count,
+  SELECT arrival_day_of_week, arrival_hour, arrival_is_rush, count(*) AS incident_count,
     sum(count(*)) OVER () AS total
-  FROM incidents GROUP BY 1
+  FROM ({TIMESTAMP_FEATURES_SQL}) GROUP BY 1, 2, 3
 )
-ORDER BY arrival_hour NULLS LAST
+ORDER BY 1 NULLS LAST, 2 NULLS LAST, 3 NULLS LAST
 """

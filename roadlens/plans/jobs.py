@@ -31,14 +31,17 @@ from roadlens.operators.cleaning import (
     empty_row,
     normalize_text_spaces_only,
 )
+from roadlens.operators.features import add_calendar_features
 from roadlens.plans import cube, flow, hours, locations, trends
 from roadlens.plans.incidents import CLEAN_INCIDENTS_SQL, clean_incidents, date_parse_sql
 from roadlens.schema import PROCESSED, RAW_COLUMNS
-from roadlens.sources import versioned
+from roadlens.sources import feed, versioned
 
 # CSV options that keep values exactly as they are, microseconds included.
 CSV_OPTIONS = {
     "header": "true",
+    # Quotes inside a field are doubled, as other CSV readers expect.
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -165,6 +168,27 @@ def read_exported_csv(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(PROCESSED).options(**CSV_OPTIONS).csv(folder)
 
 
+def csv_preprocess_job(lines: DataFrame, output_dir: str) -> DataFrame:
+    """Preprocess raw CSV export lines and save the result as CSV, with side reports.
+
+    Writes ``quarantine`` (bad lines), ``null_profile``, ``cleaning_audit`` and ``processed``
+    under ``output_dir`` and returns the processed table as read back. Missing text is
+    the empty string there; missing numbers are null.
+    """
+    spark, base = lines.sparkSession, output_dir.rstrip("/")
+    rows, bad = feed.parse_feed(lines)
+    versioned.write_version(bad.write, f"{base}/quarantine")
+    versioned.write_version(rows.drop("file_name", "line_no").write, f"{base}/parsed")
+    parsed = spark.read.parquet(f"{base}/parsed")
+    versioned.write_version(profiling.null_profile(parsed).write, f"{base}/null_profile")
+    versioned.write_version(profiling.cleaning_audit(parsed).write, f"{base}/cleaning_audit")
+    processed = add_calendar_features(clean_exact(parsed, blanks="empty"))
+    versioned.write_version(processed.write.options(**CSV_OPTIONS), f"{base}/processed", fmt="csv")
+    # An empty field and a quoted empty one both mean missing text here.
+    text = [f.name for f in processed.schema.fields if isinstance(f.dataType, T.StringType)]
+    return spark.read.schema(processed.schema).options(**CSV_OPTIONS).csv(f"{base}/processed").fillna("", text)
+
+
 # The five standard reports of the report job, in file order.
 STANDARD_REPORTS = ("hour_ranking", "top_areas", "flow_matrix", "top_hotspots", "monthly_series")
 

@@ -8,6 +8,7 @@ query lazily and returns its DataFrame. Nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadlens.operators import forecast, spatial
 from roadlens.operators.cleaning import drop_empty_rows
@@ -19,6 +20,7 @@ from roadlens.plans import (
     incremental,
     jobs,
     locations,
+    profiles,
     quality,
     reference_data,
     selections,
@@ -231,8 +233,9 @@ def heavy_hitter_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed report rows parsed from the raw CSV export lines (bad lines are left out)."""
-    rows, _ = feed.parse_feed(tables.feed_lines(spark, data_dir))
+    """Typed report rows parsed from the raw CSV export lines; bad lines go to a quarantine table."""
+    rows, bad = feed.parse_feed(tables.feed_lines(spark, data_dir))
+    bad.write.parquet(f"{run_dir(spark, 'feed-ingest')}/quarantine")
     return rows
 
 
@@ -281,13 +284,19 @@ def cleaned_table_save(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the incremental preprocessing on the report table and return the processed table.
+    """Keep a processed table current while the feed grows, and return it.
 
-    On a fresh table path every current row is new; later runs on a growing
-    feed append only what arrived since.
+    The feed is taken as it stood at three points of its arrival period and at its
+    end; each run picks up from the committed state of the one before.
     """
     table = f"{run_dir(spark, 'incremental')}/processed"
-    incremental.process_new_reports(tables.collision_reports(spark, data_dir), table)
+    feed_now = tables.collision_reports(spark, data_dir)
+    arrived = F.col("ingest_ts")
+    first, last = feed_now.agg(F.min(arrived), F.max(arrived)).first()
+    cuts = [first + (last - first) * part / 4 for part in (1, 2, 3)] if first else []
+    for cut in cuts:
+        incremental.process_new_reports(feed_now.where(arrived.isNull() | (arrived <= F.lit(str(cut)).cast("timestamp_ntz"))), table)
+    incremental.process_new_reports(feed_now, table)
     return incremental.read_processed(spark, table)
 
 
@@ -317,3 +326,29 @@ def auto_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours.arrival_hour_profile(incidents(spark, data_dir))
+
+
+def timestamp_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hours.timestamp_features(incidents(spark, data_dir))
+
+
+def crash_type_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.crash_type_by_area(incidents(spark, data_dir))
+
+
+def victim_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.victim_profile(incidents(spark, data_dir))
+
+
+def premise_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.premise_mix(incidents(spark, data_dir))
+
+
+def mo_code_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.mo_code_frequency(incidents(spark, data_dir))
+
+
+def csv_preprocess_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw CSV exports to a processed CSV table, which is read back."""
+    base = run_dir(spark, "csv-preprocess")
+    return jobs.csv_preprocess_job(tables.feed_lines(spark, data_dir), base)

@@ -29,7 +29,8 @@ def read_csv(
 
     With ``schema`` the files are read as declared; without it Spark infers the
     types (one extra pass over the data). String fields equal to one of
-    ``null_tokens`` become NULL. When tokens are given and a schema is declared,
+    ``null_tokens`` become NULL before types are inferred, so a numeric column
+    that holds some stays numeric. When tokens are given and a schema is declared,
     the file is read as text first and cast afterwards, so a token in a numeric
     column is NULL rather than a parse error.
     """
@@ -39,14 +40,7 @@ def read_csv(
             return reader.option("inferSchema", "true").csv(path)
         return reader.schema(schema).csv(path)
     if schema is None:
-        df = reader.option("inferSchema", "true").csv(path)
-        return df.withColumns(
-            {
-                f.name: F.when(~F.col(f"`{f.name}`").isin(*null_tokens), F.col(f"`{f.name}`"))
-                for f in df.schema.fields
-                if isinstance(f.dataType, T.StringType)
-            }
-        )
+        return _typed(_without_tokens(reader.csv(path), null_tokens))
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     df = reader.schema(text_schema).csv(path)
     return df.select(
@@ -59,6 +53,28 @@ def read_csv(
     )
 
 
+def _without_tokens(text: DataFrame, null_tokens: Sequence[str]) -> DataFrame:
+    return text.select(*[F.when(~F.col(f"`{c}`").isin(*null_tokens), F.col(f"`{c}`")).alias(c) for c in text.columns])
+
+
+def _typed(text: DataFrame) -> DataFrame:
+    """Text columns as bigint, double or timestamp where every value reads as one."""
+    kinds = ("bigint", "double", "timestamp_ntz")
+    if not text.columns:
+        return text
+    failures = text.agg(
+        *[
+            F.struct(
+                F.count(F.col(f"`{c}`")).alias("n"),
+                *[F.count_if(F.col(f"`{c}`").isNotNull() & F.col(f"`{c}`").try_cast(k).isNull()).alias(k) for k in kinds],
+            ).alias(f"c{i}")
+            for i, c in enumerate(text.columns)
+        ]
+    ).first()
+    chosen = [next((k for k in kinds if found["n"] and not found[k]), "string") for found in failures]
+    return text.select(*[F.col(f"`{c}`").cast(k).alias(c) for c, k in zip(text.columns, chosen)])
+
+
 def csv_writer(df: DataFrame, single_file: bool = False) -> DataFrameWriter:
     """A CSV writer with a header that keeps values exactly (no whitespace trimming).
 
@@ -67,6 +83,7 @@ def csv_writer(df: DataFrame, single_file: bool = False) -> DataFrameWriter:
     out = df.coalesce(1) if single_file else df
     return out.write.options(
         header="true",
+        escape='"',
         ignoreLeadingWhiteSpace="false",
         ignoreTrailingWhiteSpace="false",
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",

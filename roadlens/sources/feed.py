@@ -29,10 +29,11 @@ from roadlens.operators.projection import evaluate_once
 
 # One field: quoted (doubled quotes inside, text may trail the closing quote,
 # as a stray tab does) or unquoted without quotes.
-FIELD = r'"(?:[^"]|"")*"[^,"]*|[^,"]*'
-WELL_FORMED = f"^(?:{FIELD})(?:,(?:{FIELD}))*$"
+# Possessive repeats never backtrack, so long fields need no stack.
+FIELD = r'"(?:[^"]++|"")*+"[^,"]*|[^,"]*'
+WELL_FORMED = f"^(?:{FIELD})(?:,(?:{FIELD}))*+$"
 _FIELD_AFTER_COMMA = f",({FIELD})"
-_QUOTED = r'^"((?:[^"]|"")*)"(.*)$'
+_QUOTED = r'^"((?:[^"]++|"")*+)"(.*)$'
 
 # Field values that mean "missing", compared exactly.
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "null")

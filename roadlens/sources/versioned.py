@@ -1,10 +1,10 @@
-"""Versioned table folders: replace a table's contents without deleting anything.
+"""Table folders whose contents a rerun replaces without deleting anything.
 
-A job never overwrites its output in place. Each run writes a new version
-folder ``<table>/v=<UTC time>-<run id>``; Spark's ``_SUCCESS`` marker commits
-it. Readers take the newest committed version, so a run that dies half-way
-leaves the previous version readable and the next run simply writes another
-folder. Old versions stay until an operator removes them.
+A run first writes to a hidden folder inside the table's. Only when that is complete
+are the table's earlier files moved to another hidden folder and the new ones put in
+their place, Spark's ``_SUCCESS`` marker last. A plain read of the table path gives the
+rows of one run. Earlier contents stay in the hidden folders until an operator removes
+them; a run that dies while writing leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-VERSION_PREFIX = "v="
+_NEW, _OLD = "_new-", "_old-"
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -39,22 +39,34 @@ def committed_children(spark: SparkSession, path: str, prefix: str) -> list[str]
     return sorted(names)
 
 
-def new_version_name() -> str:
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+def _move_files(spark: SparkSession, source: str, target: str, order: int) -> None:
+    """Move what lies in ``source`` into ``target``, the marker first (-1) or last (1)."""
+    jvm = spark.sparkContext._jvm
+    p, fs = _hadoop_fs(spark, source)
+    paths = [status.getPath() for status in fs.listStatus(p)]
+    paths = [path for path in paths if not path.getName().startswith((_NEW, _OLD))]
+    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(target))
+    for path in sorted(paths, key=lambda path: order * (path.getName() == "_SUCCESS")):
+        if not fs.rename(path, jvm.org.apache.hadoop.fs.Path(target, path.getName())):
+            raise OSError(f"could not move {path} to {target}")
 
 
 def write_version(writer: DataFrameWriter, table_path: str, fmt: str = "parquet") -> str:
-    """Write a new version of the table at ``table_path``; return the version's folder."""
-    folder = f"{table_path.rstrip('/')}/{new_version_name()}"
-    writer.mode("errorifexists").format(fmt).save(folder)
-    return folder
+    """Write new contents of the table at ``table_path`` and put them in place; return the path."""
+    spark = writer._spark
+    table = table_path.rstrip("/")
+    run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + f"-{uuid.uuid4().hex[:8]}"
+    writer.mode("errorifexists").format(fmt).save(f"{table}/{_NEW}{run}")
+    if latest_version(spark, table):
+        _move_files(spark, table, f"{table}/{_OLD}{run}", -1)
+    _move_files(spark, f"{table}/{_NEW}{run}", table, 1)
+    return table
 
 
 def latest_version(spark: SparkSession, table_path: str) -> str | None:
-    """Folder of the newest committed version, or None when there is none."""
-    names = committed_children(spark, table_path, VERSION_PREFIX)
-    return f"{table_path.rstrip('/')}/{names[-1]}" if names else None
+    """The table's path, or None while no run has completed."""
+    p, fs = _hadoop_fs(spark, f"{table_path.rstrip('/')}/_SUCCESS")
+    return table_path.rstrip("/") if fs.exists(p) else None
 
 
 def read_latest(
@@ -64,7 +76,7 @@ def read_latest(
     schema: StructType | None = None,
     **options: str,
 ) -> DataFrame:
-    """Read the newest committed version of a table."""
+    """Read the table as its last complete run wrote it."""
     folder = latest_version(spark, table_path)
     if folder is None:
         raise FileNotFoundError(f"no committed version under {table_path}")

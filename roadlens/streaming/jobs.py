@@ -21,7 +21,6 @@ from roadlens.operators.frequency import busiest_first, total_of, with_percentag
 from roadlens.operators.versions import VERSION_COLUMNS, latest_versions, preference, version_rows
 from roadlens.schema import PROCESSED, RAW_COLUMNS
 from roadlens.sources import feed, versioned
-from roadlens.sources.tables import spread_small_input
 from roadlens.streaming import changelog
 from roadlens.streaming.sources import (
     feed_line_stream,
@@ -35,10 +34,17 @@ AVAILABLE_NOW = {"availableNow": True}
 LATENESS = "30 days"
 
 
-# Optimizer setting for streaming plans. Inferring constraints through the
-# streaming de-duplication and the wide cleaning projections grows
-# combinatorially, so streams are planned without it.
-STREAM_SESSION_CONF = {"spark.sql.constraintPropagation.enabled": "false"}
+# Settings of streaming queries. Inferring constraints through the streaming
+# de-duplication and the wide cleaning projections grows combinatorially, so
+# streams are planned without it. State is kept on disk, because it remembers
+# every report.
+STREAM_SESSION_CONF = {
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def _start(spark: SparkSession, writer, trigger: dict | None, checkpoint: str) -> StreamingQuery:
@@ -190,7 +196,7 @@ def start_feed_files(
 
     def parse(batch: DataFrame, batch_id: int) -> None:
         # The batch feeds two writes; keep it for both instead of reading it twice.
-        batch = spread_small_input(batch).persist()
+        batch = batch.persist()
         try:
             rows, bad = feed.parse_feed(batch)
             write_rows(rows, batch_id)

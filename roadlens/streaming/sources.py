@@ -9,10 +9,6 @@ from roadlens.operators.cleaning import drop_empty_rows, normalize_text
 from roadlens.operators.features import add_calendar_features
 from roadlens.schema import COLLISION_REPORTS, FEED_LINES, PROCESSED_COLUMNS, RAW_COLUMNS
 
-# How long after a row's arrival an exact copy of it may still arrive.
-COPY_DELAY = "1 day"
-
-
 def report_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Report rows from Parquet files landing under ``landing`` (a folder or glob)."""
     reader = spark.readStream.schema(COLLISION_REPORTS)
@@ -29,27 +25,20 @@ def feed_line_stream(spark: SparkSession, landing: str, files_per_batch: int | N
     return reader.parquet(landing)
 
 
-def without_copies(reports: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
-    """Drop empty rows and exact copies, also across batches.
+def without_copies(reports: DataFrame) -> DataFrame:
+    """Drop empty rows and exact copies, however much later than their original they arrive.
 
-    An exact copy carries the same ``ingest_ts`` as its original, so the
-    de-duplication state can be keyed on it and expired by a watermark on the
-    arrival time: the state holds only the last ``delay`` of arrivals.
+    The de-duplication state never expires; it holds a digest of each row, not the row.
     """
-    arrival = F.col("ingest_ts").cast("timestamp")
-    return (
-        drop_empty_rows(reports)
-        .withColumn("_arrival", arrival)
-        .withWatermark("_arrival", delay)
-        .dropDuplicates(RAW_COLUMNS + ["_arrival"])
-        .drop("_arrival")
-    )
+    values = F.struct(*[F.col(c) + F.lit(0.0) if t == "double" else F.col(c) for c, t in reports.dtypes])
+    rows = drop_empty_rows(reports).withColumn("_row", F.sha2(F.to_json(values), 256))
+    return rows.dropDuplicates(["_row"]).drop("_row")
 
 
-def processed_stream(reports: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
+def processed_stream(reports: DataFrame) -> DataFrame:
     """Processed incidents from a report stream: the default cleaning, done incrementally."""
     return (
-        without_copies(reports, delay)
+        without_copies(reports)
         .transform(normalize_text)
         .transform(add_calendar_features)
         .select(*PROCESSED_COLUMNS)

@@ -116,6 +116,7 @@ def test_column_roles(spark, small_dir):
     raw = tables.collision_reports(spark, small_dir)
     assert time_like_columns(raw) == ["date_reported", "date_occurred", "time_occurred"]
     assert location_column(raw, "address") == "address"
+    assert location_column(raw) == "area_name"
     assert find_column(raw, ("area",), exclude=("_id",)) == "area_name"
     with pytest.raises(ValueError, match="no column"):
         find_column(raw, ("nothing_like_this",))

@@ -1,9 +1,10 @@
 """Jobs write what they promise, and reruns replace what readers see."""
 
+import csv
 import glob
-import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadlens import queries
 from roadlens.operators.cleaning import clean_exact
@@ -28,13 +29,22 @@ def test_preprocess_side_reports_equal_stand_alone_reports(spark, small_dir, scr
 def test_rerun_replaces_output(spark, small_dir, scratch):
     raw = tables.collision_reports(spark, small_dir)
     target = f"{scratch}/processed"
-    first = jobs.preprocess_job(raw, target).table_path
-    second = jobs.preprocess_job(raw, target).table_path
-    assert first != second
-    assert versioned.latest_version(spark, target).endswith(os.path.basename(second))
-    latest = versioned.read_latest(spark, target)
-    assert latest.exceptAll(clean_incidents(raw)).count() == 0
-    assert latest.count() == clean_incidents(raw).count()
+    jobs.preprocess_job(raw.limit(100), target)
+    jobs.preprocess_job(raw, target)
+    found = spark.read.parquet(target)
+    assert found.columns == clean_incidents(raw).columns
+    assert found.exceptAll(clean_incidents(raw)).count() == 0
+    assert found.count() == clean_incidents(raw).count()
+
+
+def test_export_reads_with_other_csv_tools(spark, small_dir, scratch):
+    # Made-up address with quotes and commas.
+    address = '5 "OLD, OAK" ST'
+    rows = clean_incidents(tables.collision_reports(spark, small_dir)).limit(5).withColumn("address", F.lit(address))
+    for _ in range(2):
+        jobs.export_csv(rows, f"{scratch}/export")
+    lines = [line for part in glob.glob(f"{scratch}/export/part-*.csv") for line in csv.DictReader(open(part, newline=""))]
+    assert [line["address"] for line in lines] == [address] * 5
 
 
 @pytest.mark.parametrize("how", ["empty_file", "limit_zero"])
