@@ -24,6 +24,7 @@ from roadlens.llm import (
     sharding,
     simhash,
 )
+from roadlens.llm.storage import new_folder, stored
 from roadlens.sources.tables import read_table
 
 #: Most text bytes in one shard.
@@ -141,6 +142,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Possible secrets in all documents, each scored by a forest that removes false positives."""
-    candidates = secret_scan.find_candidates(read_table(spark, data_dir, "documents"))
+    found = secret_scan.find_candidates(read_table(spark, data_dir, "documents"))
+    candidates = stored(found, f"{new_folder(spark, 'secret-scan')}/candidates")
     labelled = secret_scan.labelled_examples(spark).unionByName(secret_scan.label_by_format(candidates))
     return secret_scan.scan(candidates, secret_scan.train(labelled)).withColumnRenamed("id", "doc_id")
