@@ -105,12 +105,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     sure = F.filter("spans", lambda s: s["sure"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(sure, lambda s: s["kind"] == kind)).cast("long")
+
     return found.select(
         F.col("id").alias("doc_id"),
-        *[
-            F.size(F.filter(sure, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-            for kind in pii.KINDS
-        ],
+        *[count(kind).alias(f"n_{kind}") for kind in pii.KINDS],
         F.sha2(F.encode(places(sure), "UTF-8"), 256).alias("base_sha256"),
         places(F.col("spans")).alias("spans"),
     )
