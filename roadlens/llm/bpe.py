@@ -20,6 +20,7 @@ import codecs
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -46,37 +47,46 @@ def parse_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
 
 
 class _State(dict):
-    """A deterministic state, by byte: the next state and the tokens ending there, longest first."""
+    """A deterministic state, by byte: the next state and the tokens ending there, longest first.
+
+    Each of these tokens comes with its length and with the tokens that may stand before it.
+    """
 
     def __init__(self, suffix: bytes, transducer: Transducer) -> None:
         super().__init__()
         self.suffix, self.transducer = suffix, transducer
 
-    def __missing__(self, byte: int) -> tuple[_State, tuple[tuple[int, int], ...]]:
+    def __missing__(self, byte: int) -> tuple[_State, tuple[tuple[int, int, _Before], ...]]:
         owner, grown = self.transducer, self.suffix + bytes((byte,))
         suffixes = [grown[at:] for at in range(len(grown))]
         live = next((suffix for suffix in suffixes if suffix in owner.unfinished), b"")
         if live not in owner.states:
             owner.states[live] = _State(live, owner)
-        ending = tuple((len(suffix), owner.ranks[suffix]) for suffix in suffixes if suffix in owner.ranks)
-        self[byte] = owner.states[live], ending
+        ending = [(len(suffix), owner.ranks[suffix]) for suffix in suffixes if suffix in owner.ranks]
+        self[byte] = owner.states[live], tuple((n, token, owner.before(token)) for n, token in ending)
         return self[byte]
 
 
-class _Pairs(dict):
-    """Whether two tokens can stand side by side; -1 is the start of the piece."""
+class _History(NamedTuple):
+    """The merges that build a token, by rank, and its first and last part before each of them."""
+
+    merges: list[int]
+    firsts: list[bytes]
+    lasts: list[bytes]
+    whole: bool
 
-    def __init__(self, transducer: Transducer) -> None:
+
+class _Before(dict):
+    """For one token: whether another can stand right before it; -1 is the start of the piece."""
+
+    def __init__(self, token: int, transducer: Transducer) -> None:
         super().__init__()
-        self.transducer = transducer
-
-    def __missing__(self, pair: tuple[int, int]) -> bool:
-        tokens = [token for token in pair if token >= 0]
-        joined = b"".join(self.transducer.tokens[token] for token in tokens)
-        fits = (len(tokens) == 1 or joined not in self.transducer.ranks) and self.transducer.merge(joined) == tokens
-        if len(self) >= _MAX_PAIRS:
-            self.clear()
-        self[pair] = fits
+        self.token, self.transducer = token, transducer
+
+    def __missing__(self, before: int) -> bool:
+        owner = self.transducer
+        owner.make_room()
+        self[before] = fits = owner.fits(before, self.token)
         return fits
 
 
@@ -89,13 +99,32 @@ class Transducer:
         self.unfinished = {token[:n] for token in ranks for n in range(1, len(token))}
         self.states: dict[bytes, _State] = {}
         self.start = self.states[b""] = _State(b"", self)
-        self.pairs = _Pairs(self)
-
-    def merge(self, piece: bytes) -> list[int]:
-        """Plain BPE: merge the adjacent pair of lowest rank until none is left."""
-        rank, none = self.ranks.get, len(self.ranks)
-        parts = [piece[i : i + 1] for i in range(len(piece))]
-        joined = [rank(piece[i : i + 2], none) for i in range(len(piece) - 1)]
+        self.pairs: dict[int, _Before] = {}
+        self.n_pairs = 0
+        self.histories: dict[int, _History] = {}
+
+    def before(self, token: int) -> _Before:
+        """The remembered pairs that end with ``token``."""
+        if token not in self.pairs:
+            self.pairs[token] = _Before(token, self)
+        return self.pairs[token]
+
+    def make_room(self) -> None:
+        """Count one more pair; forget all of them when there are too many."""
+        if self.n_pairs >= _MAX_PAIRS:
+            for pairs in self.pairs.values():
+                pairs.clear()
+            self.n_pairs = 0
+        self.n_pairs += 1
+
+    def _history(self, token: int) -> _History:
+        """How plain BPE, merging the adjacent pair of lowest rank each time, builds ``token``."""
+        if token in self.histories:
+            return self.histories[token]
+        rank, none, text = self.ranks.get, len(self.ranks), self.tokens[token]
+        parts = [text[i : i + 1] for i in range(len(text))]
+        joined = [rank(text[i : i + 2], none) for i in range(len(text) - 1)]
+        merges, firsts, lasts = [], [parts[0]], [parts[-1]]
         while joined and (best := min(joined)) < none:
             at = joined.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
@@ -104,7 +133,33 @@ class Transducer:
                 joined[at - 1] = rank(parts[at - 1] + parts[at], none)
             if at < len(joined):
                 joined[at] = rank(parts[at] + parts[at + 1], none)
-        return [self.ranks[part] for part in parts]
+            merges.append(best)
+            firsts.append(parts[0])
+            lasts.append(parts[-1])
+        self.histories[token] = history = _History([*merges, none], firsts, lasts, len(parts) == 1)
+        return history
+
+    def fits(self, before: int, token: int) -> bool:
+        """Whether BPE over the joined bytes of both tokens gives just these two.
+
+        Their merges run side by side, the lowest rank first and the leftmost of equals,
+        until one across the border would come next.
+        """
+        right = self._history(token)
+        if before < 0 or not right.whole:
+            return right.whole
+        left, none = self._history(before), len(self.ranks)
+        i = j = 0
+        while True:
+            across = self.ranks.get(left.lasts[i] + right.firsts[j], none)
+            if across < left.merges[i] and across <= right.merges[j] and across < none:
+                return False
+            if left.merges[i] == right.merges[j] == none:
+                return True
+            if left.merges[i] <= right.merges[j]:
+                i += 1
+            else:
+                j += 1
 
     def _path(self, last: list[int], end: int) -> list[tuple[int, int]]:
         """The tokens up to ``end`` with the places where they end, last first."""
@@ -114,6 +169,16 @@ class Transducer:
             end -= len(self.tokens[last[end]])
         return path
 
+    def _ids(self, last: list[int]) -> list[int]:
+        """The tokens up to the end, in order."""
+        ids, end, tokens = [], len(last) - 1, self.tokens
+        while end:
+            token = last[end]
+            ids.append(token)
+            end -= len(tokens[token])
+        ids.reverse()
+        return ids
+
     def _settle(self, last: list[int], suffix: bytes) -> tuple[list[int], list[int]]:
         """Split ``last`` into tokens that nothing can change any more and what remains."""
         end = len(last) - 1
@@ -128,7 +193,7 @@ class Transducer:
     def encode(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
             return [self.ranks[piece]]
-        pairs, state = self.pairs, self.start
+        state = self.start
         ids: list[int] = []
         last = [-1]  # at each place since the last emitted token: the token that ends there
         for at in range(0, len(piece), _STRIDE):
@@ -137,12 +202,11 @@ class Transducer:
                 ids += settled
             for byte in piece[at : at + _STRIDE]:
                 state, ending = state[byte]
-                for length, token in ending:
-                    if pairs[last[-length], token]:
+                for length, token, before in ending:
+                    if before[last[-length]]:
                         last.append(token)
                         break
-        ids.extend(token for _, token in reversed(self._path(last, len(last) - 1)))
-        return ids
+        return ids + self._ids(last)
 
 
 class Codec:

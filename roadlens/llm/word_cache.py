@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from struct import pack
 
 import numpy as np
 
@@ -42,7 +43,7 @@ class Recent(dict):
 
 
 def _as_bytes(ids: Sequence[int]) -> bytes:
-    return np.asarray(ids, dtype="<u4").tobytes()
+    return pack(f"<{len(ids)}I", *ids) if len(ids) < 32 else np.asarray(ids, dtype="<u4").tobytes()
 
 
 class CachedEncoder:
