@@ -37,7 +37,9 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 #: Bytes read between two looks at which tokens are settled.
 _STRIDE = 256
 #: Most token pairs remembered; a full table starts again empty.
-_MAX_PAIRS = 1 << 19
+_MAX_PAIRS = 1 << 18
+#: Pieces in a generation of remembered ones; whole chunks are remembered besides.
+_PIECES_KEPT = 1 << 15
 
 
 def parse_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
@@ -215,7 +217,7 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int], pattern: str = PIECES) -> None:
         self.transducer = Transducer(ranks)
         self._split = regex.compile(pattern).findall
-        self._pieces = Recent(lambda piece: self.transducer.encode(piece.encode()))
+        self._pieces = Recent(lambda piece: self.transducer.encode(piece.encode()), _PIECES_KEPT)
         self._cached = CachedEncoder(self._encode)
 
     def _encode(self, text: str) -> list[int]:
@@ -253,7 +255,7 @@ def encode(text: Column, vocabulary: str) -> Column:
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode_text = codec(vocabulary).encode_to_bytes
         for batch in texts:
-            parts = [encode_text(text or "") for text in batch.to_pylist()]
+            parts = [encode_text(text.as_py() or "") for text in batch]
             ends = np.cumsum([0, *map(len, parts)]) // 4
             values = np.frombuffer(b"".join(parts), dtype="<i4")
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()))
