@@ -30,11 +30,12 @@ def count_by(
     column is not NULL. With ``weight``, each row counts ``weight`` times, so
     counts can be re-summed from a pre-aggregated table.
     """
-    if weight is not None:
-        return df.groupBy(*keys).agg(F.sum(weight).cast("long").alias(name))
-    aggs = [F.count(F.lit(1)).alias(name)]
+    each = F.lit(1) if weight is None else F.col(weight)
+    total = F.count if weight is None else F.sum
+    aggs = [total(each).cast("long").alias(name)]
     if timed_col is not None:
-        aggs.append(F.count(F.col(timed_col)).alias("timed_count"))
+        timed = total(F.when(F.col(timed_col).isNotNull(), each))
+        aggs.append(F.coalesce(timed, F.lit(0)).cast("long").alias("timed_count"))
     return df.groupBy(*keys).agg(*aggs)
 
 

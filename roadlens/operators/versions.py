@@ -14,7 +14,7 @@ rows at once, and merging the same batch twice changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.dates import hour_from_hhmm, parse_report_date
@@ -76,8 +76,27 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     )
 
 
+def version_history(versions: DataFrame) -> DataFrame:
+    """Every version of each report with the period in which it was the current one.
+
+    Rows that arrived at the same time are one version. The newest has no ``valid_to``.
+    """
+    value = F.struct(*[F.col(c) for c in VERSION_COLUMNS[2:]])
+    in_order = Window.partitionBy("dr_number").orderBy(F.col("ingest_ts").asc_nulls_first())
+    return (
+        versions.groupBy("dr_number", "ingest_ts")
+        .agg(F.min_by(value, preference()).alias("_v"))
+        .select(
+            "dr_number",
+            F.row_number().over(in_order).alias("version_no"),
+            F.col("ingest_ts").alias("valid_from"),
+            F.lead("ingest_ts").over(in_order).alias("valid_to"),
+            "_v.*",
+        )
+    )
+
+
 def merge_versions(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """The current-reports table after merging a batch of version rows into it."""
     rows = batch if current is None else current.select(*VERSION_COLUMNS).unionByName(batch)
     return latest_versions(rows)
-

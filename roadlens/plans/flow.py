@@ -12,13 +12,13 @@ from roadlens.operators.frequency import busiest_first, count_by
 WEEKDAYS = range(1, 8)
 
 
-def flow_patterns(incidents: DataFrame) -> DataFrame:
+def flow_patterns(incidents: DataFrame, weight: str | None = None) -> DataFrame:
     """Incidents per (hour, weekday) with the weekday's English name, busiest first.
 
     NULL hours and weekdays are kept as values.
     """
     return (
-        count_by(incidents, ["hour", "day_of_week"])
+        count_by(incidents, ["hour", "day_of_week"], weight=weight)
         .withColumn("day_name", weekday_name(F.col("day_of_week")))
         .orderBy(*busiest_first("incident_count", "hour", "day_of_week"))
     )

@@ -19,13 +19,13 @@ from roadlens.operators.frequency import (
 PEAK_THRESHOLD = 0.75
 
 
-def hourly_distribution(incidents: DataFrame) -> DataFrame:
+def hourly_distribution(incidents: DataFrame, weight: str | None = None) -> DataFrame:
     """Incidents per hour (NULL hour its own group) with the share of all incidents.
 
     ``timed_count`` counts the group's incidents with a non-NULL hour. Busiest
     first, ties by hour ascending, NULL last.
     """
-    counts = count_by(incidents, ["hour"], timed_col="hour")
+    counts = count_by(incidents, ["hour"], timed_col="hour", weight=weight)
     return (
         with_percentage(counts, total_of(counts))
         .select("hour", "incident_count", "timed_count", "percentage")

@@ -119,26 +119,39 @@ def merge_latest_versions(batch_raw: DataFrame, table_path: str) -> str:
     return versioned.write_version(merged.write, table_path)
 
 
+# DuckDB SQL for all versions of all reports, as the current-reports table shows them.
+_VERSIONS_SQL = f"""
+SELECT dr_number, ingest_ts, occurred_date,
+  CAST(CASE WHEN time_occurred IS NOT NULL THEN least(greatest(floor(time_occurred / 100), 0), 23)
+    WHEN occurred_date IS NOT NULL THEN 0 END AS INTEGER) AS hour,
+  area_id, area_name, address, victim_age
+FROM (
+  SELECT * REPLACE (
+      {text_clean_sql("area_name")} AS area_name,
+      {text_clean_sql(f"regexp_replace(address, '{UNICODE_SPACE_CLASS}+', ' ', 'g')")} AS address),
+    {date_parse_sql(text_clean_sql("date_occurred"))} AS occurred_date
+  FROM collision_reports WHERE dr_number IS NOT NULL
+)
+"""
+_TIE_BREAK_SQL = """area_id NULLS LAST, area_name NULLS LAST, address NULLS LAST,
+  occurred_date NULLS LAST, hour NULLS LAST, victim_age NULLS LAST"""
+
 # DuckDB SQL for the current-reports table over the whole raw table.
 UPSERT_LATEST_VERSIONS_SQL = f"""
-SELECT dr_number, ingest_ts, occurred_date, hour, area_id, area_name, address, victim_age FROM (
-  SELECT *, row_number() OVER (
-    PARTITION BY dr_number
-    ORDER BY ingest_ts DESC NULLS LAST, area_id NULLS LAST, area_name NULLS LAST,
-      address NULLS LAST, occurred_date NULLS LAST, hour NULLS LAST, victim_age NULLS LAST
-  ) AS rn
-  FROM (
-    SELECT dr_number, ingest_ts, occurred_date,
-      CAST(CASE WHEN time_occurred IS NOT NULL THEN least(greatest(floor(time_occurred / 100), 0), 23)
-        WHEN occurred_date IS NOT NULL THEN 0 END AS INTEGER) AS hour,
-      area_id, area_name, address, victim_age
-    FROM (
-      SELECT * REPLACE (
-          {text_clean_sql("area_name")} AS area_name,
-          {text_clean_sql(f"regexp_replace(address, '{UNICODE_SPACE_CLASS}+', ' ', 'g')")} AS address),
-        {date_parse_sql(text_clean_sql("date_occurred"))} AS occurred_date
-      FROM collision_reports WHERE dr_number IS NOT NULL
-    )
-  )
-) WHERE rn = 1
+SELECT * FROM ({_VERSIONS_SQL})
+QUALIFY row_number() OVER (PARTITION BY dr_number ORDER BY ingest_ts DESC NULLS LAST, {_TIE_BREAK_SQL}) = 1
+"""
+
+# DuckDB SQL for the history of every report.
+REPORT_HISTORY_SQL = f"""
+SELECT dr_number,
+  CAST(row_number() OVER by_arrival AS INTEGER) AS version_no,
+  ingest_ts AS valid_from,
+  lead(ingest_ts) OVER by_arrival AS valid_to,
+  occurred_date, hour, area_id, area_name, address, victim_age
+FROM (
+  SELECT * FROM ({_VERSIONS_SQL})
+  QUALIFY row_number() OVER (PARTITION BY dr_number, ingest_ts ORDER BY {_TIE_BREAK_SQL}) = 1
+)
+WINDOW by_arrival AS (PARTITION BY dr_number ORDER BY ingest_ts NULLS FIRST)
 """

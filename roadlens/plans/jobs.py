@@ -31,7 +31,9 @@ from roadlens.operators.cleaning import (
     empty_row,
     normalize_text_spaces_only,
 )
+from roadlens.operators.columns import location_column
 from roadlens.operators.features import add_calendar_features
+from roadlens.operators.frequency import count_by
 from roadlens.plans import cube, flow, hours, locations, trends
 from roadlens.plans.incidents import CLEAN_INCIDENTS_SQL, clean_incidents, date_parse_sql
 from roadlens.schema import PROCESSED, RAW_COLUMNS
@@ -189,6 +191,45 @@ def csv_preprocess_job(lines: DataFrame, output_dir: str) -> DataFrame:
     return spark.read.schema(processed.schema).options(**CSV_OPTIONS).csv(f"{base}/processed").fillna("", text)
 
 
+# Text that means "missing" in CSV tables.
+MISSING_TEXT = ("", "NA", "N/A", "NULL")
+
+
+def csv_report_job(lines: DataFrame, output_dir: str) -> DataFrame:
+    """From raw CSV export lines to five saved reports, by way of the processed CSV table.
+
+    Each report is one CSV file with a header under ``output_dir/reports``; a failed write
+    raises. Returns all their rows: the report's name, its grouping values and its count.
+    Locations are the values of the table's first location column.
+    """
+    processed = csv_preprocess_job(lines, output_dir)
+    text = [f.name for f in processed.schema.fields if isinstance(f.dataType, T.StringType)]
+    incidents = processed.withColumns({c: F.when(~F.col(c).isin(*MISSING_TEXT), F.col(c)) for c in text})
+    place, n = location_column(incidents), "incident_count"
+    keys = [*dict.fromkeys([place, *cube.CUBE_KEYS])]
+    base = count_by(incidents, keys).checkpoint()
+    reports = {
+        "hourly_distribution": hours.hourly_distribution(base, weight=n),
+        "location_stats": locations.location_stats(base, place, weight=n),
+        "flow_patterns": flow.flow_patterns(base, weight=n),
+        "rush_hour_hotspots": locations.rush_hour_hotspots(base, weight=n),
+        "monthly_trend": trends.monthly_trend(base, weight=n),
+    }
+    shown = {"hour": "int", "day_of_week": "int", "location": "string", "year": "int", "month": "int"}
+    rows = None
+    for name, report in reports.items():
+        out = report.coalesce(1).write.options(**CSV_OPTIONS)
+        versioned.write_version(out, f"{output_dir.rstrip('/')}/reports/{name}", fmt="csv")
+        named = report.withColumnsRenamed({place: "location", "area_name": "location"})
+        part = named.select(
+            F.lit(name).alias("report"),
+            *[(F.col(c) if c in named.columns else F.lit(None)).cast(kind).alias(c) for c, kind in shown.items()],
+            n,
+        )
+        rows = part if rows is None else rows.unionByName(part)
+    return rows
+
+
 # The five standard reports of the report job, in file order.
 STANDARD_REPORTS = ("hour_ranking", "top_areas", "flow_matrix", "top_hotspots", "monthly_series")
 

@@ -22,14 +22,18 @@ CONGESTION_THRESHOLD = 50
 
 
 def location_stats(
-    incidents: DataFrame, location: str = "address", min_count: int = MIN_SUPPORT
+    incidents: DataFrame,
+    location: str = "address",
+    min_count: int = MIN_SUPPORT,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per-location counts for locations with at least ``min_count`` incidents.
 
     ``percentage`` is the share of all incidents, including those of locations
-    below the cut. NULL locations form a group. Busiest first.
+    below the cut. NULL locations form a group. Busiest first. The counts are
+    checkpointed, so the total does not read the incidents again.
     """
-    counts = count_by(incidents, [location], timed_col="hour")
+    counts = count_by(incidents, [location], timed_col="hour", weight=weight).checkpoint()
     total = total_of(counts)
     return (
         with_percentage(counts.where(F.col("incident_count") >= min_count), total)
@@ -66,14 +70,16 @@ def rank_locations(incidents: DataFrame) -> DataFrame:
     return rank_by_count(counts, "incident_count", "area_name").orderBy("row_no")
 
 
-def rush_hour_hotspots(incidents: DataFrame, hours: tuple[int, ...] = RUSH_HOURS) -> DataFrame:
+def rush_hour_hotspots(
+    incidents: DataFrame, hours: tuple[int, ...] = RUSH_HOURS, weight: str | None = None
+) -> DataFrame:
     """Incidents per (area, hour) within the given hours, busiest first.
 
     The hour filter is applied before grouping, so it reaches the scan of the
     processed table.
     """
     rush = incidents.where(F.col("hour").isin(*hours))
-    return count_by(rush, ["area_name", "hour"]).orderBy(
+    return count_by(rush, ["area_name", "hour"], weight=weight).orderBy(
         *busiest_first("incident_count", "area_name", "hour")
     )
 

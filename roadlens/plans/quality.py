@@ -33,12 +33,11 @@ def converted_reports(raw: DataFrame) -> DataFrame:
 
 
 def validate_and_quarantine(
-    raw: DataFrame, areas: DataFrame, districts: DataFrame, quarantine_path: str
-) -> tuple[DataFrame, DataFrame]:
-    """Write rows that break a rule to ``quarantine_path``; return (rule counts, passing rows).
+    raw: DataFrame, areas: DataFrame, districts: DataFrame, quarantine_path: str, passing_path: str
+) -> DataFrame:
+    """Write rows that break a rule to one table and all others to another; return the rule counts.
 
-    The rule counts are gathered with ``observe`` while the quarantine is
-    written, so checking costs a single pass over the raw table.
+    The rule counts are gathered with ``observe`` while the quarantine is written.
     """
     spark = raw.sparkSession
     flagged = validation.flag_rules(raw, areas, districts)
@@ -52,8 +51,8 @@ def validate_and_quarantine(
     counts = seen.get
     checked = int(counts["_checked"])
     rows = [(r, int(counts[r]), _percent(int(counts[r]), checked)) for r in validation.RULES]
-    summary = spark.createDataFrame(rows, "rule string, violations bigint, percentage double")
-    return summary, validation.passing(flagged, RAW_COLUMNS)
+    validation.passing(flagged, RAW_COLUMNS).write.mode("errorifexists").parquet(passing_path)
+    return spark.createDataFrame(rows, "rule string, violations bigint, percentage double")
 
 
 def _percent(part: int, total: int) -> float:

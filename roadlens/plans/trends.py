@@ -18,9 +18,9 @@ TRAILING_MONTHS = 12
 ANOMALY_SIGMAS = 3.0
 
 
-def monthly_trend(incidents: DataFrame) -> DataFrame:
+def monthly_trend(incidents: DataFrame, weight: str | None = None) -> DataFrame:
     """Incidents per (year, month), newest first; undated incidents form one NULL group."""
-    return count_by(incidents, ["year", "month"]).orderBy(
+    return count_by(incidents, ["year", "month"], weight=weight).orderBy(
         F.col("year").desc_nulls_last(), F.col("month").desc_nulls_last()
     )
 

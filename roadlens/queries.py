@@ -10,19 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.operators import forecast, spatial
+from roadlens.operators import directory, forecast, spatial
 from roadlens.operators.cleaning import drop_empty_rows
+from roadlens.operators.versions import version_history, version_rows
 from roadlens.plans import (
     cube,
     delays,
     flow,
+    followups,
     hours,
     incremental,
     jobs,
     locations,
     profiles,
     quality,
-    reference_data,
+    repairs,
     selections,
     trends,
 )
@@ -177,14 +179,15 @@ def sample_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _validated(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
-    path = f"{run_dir(spark, 'quarantine')}/quarantine"
-    summary, _ = quality.validate_and_quarantine(
+    base = run_dir(spark, "validation")
+    summary = quality.validate_and_quarantine(
         tables.collision_reports(spark, data_dir),
         tables.area_directory(spark, data_dir),
         tables.district_directory(spark, data_dir),
-        path,
+        f"{base}/quarantine",
+        f"{base}/passing",
     )
-    return summary, path
+    return summary, f"{base}/quarantine"
 
 
 def validate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,20 +201,20 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reference_data.enrich_areas(incidents(spark, data_dir), tables.area_directory(spark, data_dir))
+    return directory.enrich_areas(incidents(spark, data_dir), tables.area_directory(spark, data_dir))
 
 
 def bureau_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reference_data.bureau_summary(incidents(spark, data_dir), tables.area_directory(spark, data_dir))
+    return directory.bureau_summary(incidents(spark, data_dir), tables.area_directory(spark, data_dir))
 
 
 def area_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = drop_empty_rows(tables.collision_reports(spark, data_dir))
-    return reference_data.area_spellings(raw, tables.area_directory(spark, data_dir))
+    return directory.area_spellings(raw, tables.area_directory(spark, data_dir))
 
 
 def district_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reference_data.district_hotspots(
+    return directory.district_hotspots(
         incidents(spark, data_dir), tables.district_directory(spark, data_dir)
     )
 
@@ -352,3 +355,23 @@ def csv_preprocess_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw CSV exports to a processed CSV table, which is read back."""
     base = run_dir(spark, "csv-preprocess")
     return jobs.csv_preprocess_job(tables.feed_lines(spark, data_dir), base)
+
+
+def csv_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw CSV exports to five saved CSV reports; returns the rows of all of them."""
+    return jobs.csv_report_job(tables.feed_lines(spark, data_dir), run_dir(spark, "csv-reports"))
+
+
+def repair_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repairs.repair_locations(
+        incidents(spark, data_dir), tables.area_directory(spark, data_dir), tables.district_directory(spark, data_dir)
+    )
+
+
+def report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each report with the period in which it was current."""
+    return version_history(version_rows(tables.collision_reports(spark, data_dir)))
+
+
+def secondary_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return followups.secondary_collisions(incidents(spark, data_dir))

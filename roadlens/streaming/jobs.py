@@ -10,7 +10,7 @@ committed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -224,6 +224,12 @@ def _read_all(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(*folders)
 
 
+def _local_time(instant: Column) -> Column:
+    """The UTC clock time of an instant, whatever the session's time zone."""
+    since = F.make_dt_interval(secs=F.unix_seconds(instant))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since
+
+
 def start_watermarked_hourly_counts(
     spark: SparkSession,
     landing: str,
@@ -236,7 +242,8 @@ def start_watermarked_hourly_counts(
     """Hourly incident counts over occurrence time; reports later than ``lateness`` are dropped.
 
     Occurrence time is the occurrence date plus the hour (by the default
-    cleaning's rules). A watermark ``lateness`` behind the newest occurrence
+    cleaning's rules), but never later than the hour of arrival, so a mistyped future
+    date does not close the hours before it. A watermark ``lateness`` behind the newest occurrence
     time seen closes hourly windows: each closed window is appended once and
     its state released, and reports for a closed window no longer count.
     Exact copies share their occurrence time and are removed under the same
@@ -245,9 +252,10 @@ def start_watermarked_hourly_counts(
     raw = drop_empty_rows(report_stream(spark, landing, files_per_batch))
     day = parse_report_date(clean_text(F.col("date_occurred")))
     hour = hour_from_hhmm(F.col("time_occurred"), day)
-    event = F.make_timestamp_ntz(
-        F.year(day), F.month(day), F.dayofmonth(day), hour, F.lit(0), F.lit(0)
-    ).cast("timestamp")
+    occurred = F.unix_date(day).cast("long") * 24 + hour
+    arrived = F.unix_date(F.to_date("ingest_ts")).cast("long") * 24 + F.hour("ingest_ts")
+    # Local hours counted as if in UTC: the session's time zone plays no part.
+    event = F.when(occurred.isNotNull(), F.timestamp_seconds(F.least(occurred, arrived) * 3600))
     timed = raw.withColumn("occurred_at", event).where(F.col("occurred_at").isNotNull())
     rows = (
         timed.withWatermark("occurred_at", lateness)
@@ -257,8 +265,8 @@ def start_watermarked_hourly_counts(
         rows.groupBy(F.window("occurred_at", "1 hour"))
         .agg(F.count(F.lit(1)).alias("incident_count"))
         .select(
-            F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("window.end").cast("timestamp_ntz").alias("window_end"),
+            _local_time(F.col("window.start")).alias("window_start"),
+            _local_time(F.col("window.end")).alias("window_end"),
             "incident_count",
         )
     )

@@ -3,7 +3,8 @@
 import pytest
 
 from roadlens import queries
-from roadlens.plans import delays, quality, reference_data
+from roadlens.operators import directory
+from roadlens.plans import delays, quality
 from roadlens.plans.incidents import with_incidents
 from tests.oracle import assert_matches
 
@@ -16,11 +17,11 @@ RAW_ORDERED = [
 ]
 RAW_UNORDERED = [(queries.quarantine_bad_rows, quality.QUARANTINE_BAD_ROWS_SQL)]
 INCIDENT_ORDERED = [
-    (queries.bureau_summary, reference_data.BUREAU_SUMMARY_SQL),
-    (queries.district_hotspots, reference_data.DISTRICT_HOTSPOTS_SQL),
+    (queries.bureau_summary, directory.BUREAU_SUMMARY_SQL),
+    (queries.district_hotspots, directory.DISTRICT_HOTSPOTS_SQL),
     (queries.reporting_delay_stats, delays.REPORTING_DELAY_STATS_SQL),
 ]
-INCIDENT_UNORDERED = [(queries.enrich_areas, reference_data.ENRICH_AREAS_SQL)]
+INCIDENT_UNORDERED = [(queries.enrich_areas, directory.ENRICH_AREAS_SQL)]
 
 
 def _ids(cases):
