@@ -245,6 +245,19 @@ def codec(path: str) -> Codec:
         return Codec(parse_ranks(lines))
 
 
+def _few_rows(batches: Iterator[pa.Array], rows: int = 256) -> Iterator[pa.Array]:
+    """The same rows in short arrays, so that results never pile up."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
+def _id_lists(parts: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, parts)]) // 4
+    values = np.frombuffer(b"".join(parts), dtype="<i4")
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()))
+
+
 def encode(text: Column, vocabulary: str) -> Column:
     """The token ids of each whole text, without special tokens.
 
@@ -254,11 +267,8 @@ def encode(text: Column, vocabulary: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode_text = codec(vocabulary).encode_to_bytes
-        for batch in texts:
-            parts = [encode_text(text.as_py() or "") for text in batch]
-            ends = np.cumsum([0, *map(len, parts)]) // 4
-            values = np.frombuffer(b"".join(parts), dtype="<i4")
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()))
+        for batch in _few_rows(texts):
+            yield _id_lists([encode_text(text.as_py() or "") for text in batch])
 
     return ids(text.cast("string"))
 
@@ -269,12 +279,30 @@ def decode(ids: Column, vocabulary: str) -> Column:
     @F.arrow_udf("string")
     def texts(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decode_stream = codec(vocabulary).decode
-        for batch in arrays:
+        for batch in _few_rows(arrays):
             yield pa.array(["".join(decode_stream(_slices(row))) for row in batch], pa.string())
 
     return texts(ids)
 
 
+def round_trip(text: Column, vocabulary: str) -> Column:
+    """The ``ids`` of each whole text and the text ``decoded`` from them, as a struct.
+
+    Gives what :func:`encode` and then :func:`decode` give, with one Python process a
+    task instead of two.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def both(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        found = codec(vocabulary)
+        for batch in _few_rows(texts):
+            ids = _id_lists([found.encode_to_bytes(text.as_py() or "") for text in batch])
+            decoded = pa.array(["".join(found.decode(_slices(row))) for row in ids], pa.string())
+            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    return both(text.cast("string"))
+
+
 def _slices(ids: pa.ListScalar, length: int = 1 << 14) -> Iterator[list[int]]:
     values = ids.values if ids.is_valid else []
     for at in range(0, len(values), length):

@@ -65,9 +65,8 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of each document, with digests of its ids and of the text decoded from them."""
     vocabulary = _vocabulary("byte_bpe_multi_50k.tiktoken")
     docs = read_table(spark, data_dir, "documents")
-    encoded = docs.select("doc_id", bpe.encode(F.col("text"), vocabulary).alias("ids"))
-    decoded = encoded.withColumn("decoded", bpe.decode(F.col("ids"), vocabulary))
-    return decoded.select(
+    both = docs.select("doc_id", bpe.round_trip(F.col("text"), vocabulary).alias("both"))
+    return both.select("doc_id", "both.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.encode(F.concat_ws(",", F.col("ids").cast("array<string>")), "UTF-8"), 256).alias("ids_sha256"),

@@ -45,6 +45,16 @@ def test_columns_round_trip_odd_texts(odd_docs, multilingual):
     ids = odd_docs.withColumn("ids", bpe.encode(F.col("text"), multilingual))
     back = ids.withColumn("back", bpe.decode(F.col("ids"), multilingual)).collect()
     assert all(r["back"] == (r["text"] or "") for r in back)
+    both = odd_docs.select("text", bpe.round_trip(F.col("text"), multilingual).alias("both")).select("text", "both.*")
+    assert sorted(map(repr, both.collect())) == sorted(
+        map(repr, ids.select("text", "ids", bpe.decode(F.col("ids"), multilingual).alias("decoded")).collect())
+    )
+
+
+def test_round_trip_keeps_all_rows_of_large_batches(spark, multilingual):
+    docs = spark.range(0, 3000, 1, 2).select(F.concat(F.lit("text "), F.col("id").cast("string")).alias("text"))
+    both = docs.select("text", bpe.round_trip(F.col("text"), multilingual).alias("both"))
+    assert both.where("text = both.decoded").count() == 3000
 
 
 @pytest.mark.parametrize("capacity", [10, 64, 1024])
