@@ -38,8 +38,9 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 _STRIDE = 256
 #: Most token pairs remembered; a full table starts again empty.
 _MAX_PAIRS = 1 << 18
-#: Pieces in a generation of remembered ones; whole chunks are remembered besides.
-_PIECES_KEPT = 1 << 15
+#: Pieces, and chunks between spaces, in a generation of remembered ones.
+_PIECES_KEPT = 1 << 18
+_CHUNKS_KEPT = 1 << 19
 
 
 def parse_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
@@ -218,7 +219,7 @@ class Codec:
         self.transducer = Transducer(ranks)
         self._split = regex.compile(pattern).findall
         self._pieces = Recent(lambda piece: self.transducer.encode(piece.encode()), _PIECES_KEPT)
-        self._cached = CachedEncoder(self._encode)
+        self._cached = CachedEncoder(self._encode, _CHUNKS_KEPT)
 
     def _encode(self, text: str) -> list[int]:
         return list(chain.from_iterable(map(self._pieces.__getitem__, self._split(text))))

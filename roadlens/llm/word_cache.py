@@ -49,9 +49,9 @@ def _as_bytes(ids: Sequence[int]) -> bytes:
 class CachedEncoder:
     """Encodes like ``encode``, calling it only for chunks not seen lately."""
 
-    def __init__(self, encode: Callable[[str], Sequence[int]]) -> None:
-        self._first = Recent(lambda chunk: _as_bytes(encode(chunk)))
-        self._later = Recent(lambda chunk: _as_bytes(encode(" " + chunk)))
+    def __init__(self, encode: Callable[[str], Sequence[int]], entries: int = _ENTRIES) -> None:
+        self._first = Recent(lambda chunk: _as_bytes(encode(chunk)), entries)
+        self._later = Recent(lambda chunk: _as_bytes(encode(" " + chunk)), entries)
 
     def __call__(self, text: str) -> bytes:
         """The token ids as little-endian unsigned 32-bit numbers."""
