@@ -1,6 +1,8 @@
 """Scan texts for secrets: keys, tokens and passwords.
 
-Long runs of letters and digits with at least one digit are candidates. Most are
+Candidates are long runs of letters and digits with at least one digit, every match of a
+known key format, every value that is assigned to or follows a word such as "password",
+and passwords in URLs. Candidates of different kinds may overlap. Most are
 harmless (numbers, identifiers), so a random forest removes false positives. It looks at
 a candidate's length, character transitions and dictionary words, at the words around it
 and at the path its text came from. The forest learns from labelled findings.
@@ -20,12 +22,46 @@ from roadlens.llm.expressions import text_or_empty
 
 _CHARS = r"A-Za-z0-9_+/\-"
 #: A whole run of at least 16 characters that holds a digit.
-CANDIDATE = rf"(?<![{_CHARS}])(?=[A-Za-z_+/\-]*+[0-9])[{_CHARS}]{{16,}}+={{0,2}}"
+LONG_RUN = rf"((?<![{_CHARS}])(?=[A-Za-z_+/\-]*+[0-9])[{_CHARS}]{{16,}}+={{0,2}})"
+
+#: Formats that identify a secret by themselves: access key ids, repository and chat tokens.
+KEY_FORMATS = (
+    r"AKIA[A-Z0-9]{16}(?![A-Za-z0-9])|gh[pousr]_[A-Za-z0-9]{36,}+|"
+    r"glpat-[A-Za-z0-9_\-]{20,}+|xox[abprs]-[A-Za-z0-9\-]{10,}+"
+)
+KNOWN_KEY = f"((?<![A-Za-z0-9])(?:{KEY_FORMATS}))"
+KNOWN_SECRET = f"^(?:{KEY_FORMATS})$"
+
+#: Words that name a password when they stand before it.
+PASSWORD_WORDS = "passw|pwd|passphrase|mnemonic|(?<![a-z])pass(?![a-z])"
+#: Words that name a secret when they stand before it.
+SECRET_WORDS = f"token|secret|{PASSWORD_WORDS}|api.?key|access.?key|private.?key|credential|auth|bearer"
+
+#: From a secret word to its value: the rest of the name, "for" whom, a sign or space, an opening quote.
+_TO_VALUE = (
+    r"[\w\-]*+[\\\"'`\])]{0,4}+"
+    r"(?:[ \t]++(?:for|of|to|on)(?:[ \t]++[^\s:=]++){1,3}?(?=[ \t]*+[:=]|[ \t]++(?:is|was)[ \t]))?+"
+    r"(?:[ \t]*+(?:[:=]{1,3}+>?|[>(,])\s*+|[ \t]++(?:(?:is|was)[ \t:]++)?+)"
+    r"(?:[\[({]\s*+(?=[\"'`]))?+\\?[\"'`]?"
+)
+#: A value in quotes, or up to white space, a closing tag or the next ``;name=`` or ``&name=``.
+#: Punctuation that closes an unquoted value is not part of it.
+_VALUE = (
+    r"(?<=\\\")[^\"\\\r\n]++(?=\\\")|(?<=\")(?:[^\"\\\r\n]|\\.)++(?=\")|"
+    r"(?<=')(?:[^'\\\r\n]|\\.)++(?=')|(?<=`)[^`\r\n]++(?=`)|"
+    r"(?:(?![;&][\w .\-]{1,40}=|</|[.,;)\"'`]{1,3}+(?:\s|\z))\S)++"
+)
+#: These patterns match what leads to a value and only look ahead at the value itself, so
+#: that a name inside one value (``Authorization: Bearer ...``) can have a value as well.
+NAMED_VALUE = f"(?i)(?:{SECRET_WORDS}){_TO_VALUE}(?=({_VALUE}))"
+PHRASE = rf"(?i)(?:{PASSWORD_WORDS}){_TO_VALUE}(?=(\p{{L}}++(?:[ \t]++\p{{L}}++)++))"
+URL_PASSWORD = r"://[^\s/:@]*+:(?=([^\s/?#]+)@)"
+
+#: Each kind's pattern, with the candidate as its group, and whether that lies ahead of the match.
+KINDS = ((LONG_RUN, False), (KNOWN_KEY, False), (NAMED_VALUE, True), (PHRASE, True), (URL_PASSWORD, True))
 #: Characters of context kept on each side of a candidate.
 CONTEXT = 40
 
-#: Words that name a secret when they stand before it.
-SECRET_WORDS = "token|secret|passw|pwd|passphrase|api.?key|access.?key|private.?key|credential|auth|bearer"
 #: Words that are common in harmless identifiers, paths and placeholders.
 PLAIN_WORDS = (
     "example|sample|test|dummy|placeholder|default|config|version|build|release|index|page|item|"
@@ -34,8 +70,8 @@ PLAIN_WORDS = (
 #: Paths whose findings are usually made up.
 MOCK_PATHS = "test|example|sample|fixture|mock|doc"
 
-#: Formats that identify a secret by themselves: access key ids, repository and chat tokens.
-KNOWN_SECRET = r"^(AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}|glpat-[A-Za-z0-9_\-]{20,}|xox[abprs]-[A-Za-z0-9\-]{10,})$"
+#: Values that stand for a secret that is kept elsewhere or not set.
+PLACEHOLDER = r"(?i)^(?:null|none|nil|true|false|undefined|required|optional|string|str|[*.x]+|[$<%{].*|.*[(\[].*[)\]])$"
 
 FEATURES = (
     "length",
@@ -46,6 +82,9 @@ FEATURES = (
     "variety",
     "dictionary",
     "named",
+    "password",
+    "known",
+    "placeholder",
     "assigned",
     "quoted",
     "mock_path",
@@ -54,42 +93,72 @@ FEATURES = (
 
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
     """One row per candidate: id, path, start, end (code points), candidate, before, after."""
-    text = text_or_empty(F.col(text_col))
+    text = F.col("text")
+    patterns = [F.lit(pattern) for pattern, _ in KINDS]
     found = (
         docs.select(
             F.col(id_col).alias("id"),
             text_or_empty(F.col(path_col)).alias("path"),
             F.monotonically_increasing_id().alias("row"),
-            text.alias("text"),
+            text_or_empty(F.col(text_col)).alias("text"),
+        )
+        .select(
+            "id",
+            "path",
+            "row",
+            "text",
+            *[F.regexp_extract_all(text, pattern, F.lit(1)).alias(f"found_{n}") for n, pattern in enumerate(patterns)],
         )
-        .where(F.col("text").rlike(CANDIDATE))
+        .where(F.greatest(*[F.size(f"found_{n}") for n in range(len(KINDS))]) > 0)
         .select(
             "id",
             "path",
             "row",
-            F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("found"),
-            F.split("text", CANDIDATE, -1).alias("gaps"),
+            *[f"found_{n}" for n in range(len(KINDS))],
+            *[F.regexp_extract_all(text, pattern, F.lit(0)).alias(f"match_{n}") for n, pattern in enumerate(patterns)],
+            *[F.split(text, pattern, -1).alias(f"gaps_{n}") for n, pattern in enumerate(patterns)],
         )
     )
-    contexts = F.transform(
-        F.col("found"),
-        lambda candidate, i: F.struct(
-            candidate.alias("candidate"),
-            F.length(F.get("gaps", i)).cast("long").alias("gap"),
-            F.substring(F.get("gaps", i), -CONTEXT, CONTEXT).alias("before"),
-            F.substring(F.get("gaps", i + 1), 1, CONTEXT).alias("after"),
-        ),
+
+    def contexts(n: int, ahead: bool) -> Column:
+        def context(candidate: Column, i: Column) -> Column:
+            gap, match, rest = F.get(f"gaps_{n}", i), F.get(f"match_{n}", i), F.get(f"gaps_{n}", i + 1)
+            size = F.length(candidate)
+            lead = F.concat(F.substring(gap, -CONTEXT, CONTEXT), match) if ahead else gap
+            return F.struct(
+                F.lit(n).alias("kind"),
+                i.alias("place"),
+                candidate.alias("candidate"),
+                (F.length(gap) + F.length(match)).cast("long").alias("step"),
+                (F.lit(0) if ahead else size).cast("long").alias("back"),
+                F.substring(lead, -CONTEXT, CONTEXT).alias("before"),
+                F.substring(rest, size + 1 if ahead else F.lit(1), F.lit(CONTEXT)).alias("after"),
+            )
+
+        return F.transform(f"found_{n}", context)
+
+    so_far = Window.partitionBy("row", "kind").orderBy("place")
+    every = F.concat(*[contexts(n, ahead) for n, (_, ahead) in enumerate(KINDS)])
+    placed = (
+        found.select("id", "path", "row", F.explode(every).alias("c"))
+        .select("id", "path", "row", "c.*")
+        .withColumn("start", F.sum("step").over(so_far) - F.col("back"))
+        .withColumn("end", F.col("start") + F.length("candidate"))
     )
-    so_far = Window.partitionBy("row").orderBy("place")
-    size = F.length("candidate").cast("long")
+    # Several kinds can find the same place; the longest context says most about it.
+    context = F.max(F.struct(F.length("before"), "before", "after")).alias("context")
     return (
-        found.select("id", "path", "row", F.posexplode(contexts).alias("place", "c"))
-        .select("id", "path", "row", "place", "c.*")
-        .withColumn("end", F.sum(F.col("gap") + size).over(so_far))
-        .select("id", "path", (F.col("end") - size).alias("start"), "end", "candidate", "before", "after")
+        placed.groupBy("row", "id", "path", "start", "end", "candidate")
+        .agg(context)
+        .select("id", "path", "start", "end", "candidate", "context.before", "context.after")
     )
 
 
+#: What may stand between a secret word and its value, and the start of a URL up to its password.
+_NEAR = r"(?:[^\n]{0,24}|[^\n]{0,12}[:=]\s{0,4})$"
+_IN_URL = r"://[^\s/:@]*:$"
+
+
 def _share(of: Column, char_class: str) -> Column:
     return F.length(F.regexp_replace(of, f"[^{char_class}]", "")) / F.length(of)
 
@@ -106,8 +175,11 @@ def with_features(candidates: DataFrame) -> DataFrame:
         "transitions": F.length(runs) / F.length(c),
         "variety": F.size(F.array_distinct(F.split(c, ""))) / F.length(c),
         "dictionary": 1 - F.length(F.regexp_replace(c, f"(?i){PLAIN_WORDS}", "")) / F.length(c),
-        "named": F.col("before").rlike(f"(?i)({SECRET_WORDS})[^\\n]{{0,12}}$").cast("double"),
-        "assigned": F.col("before").rlike(r"[=:]\s*[\"']?$").cast("double"),
+        "named": F.col("before").rlike(f"(?i)({SECRET_WORDS}){_NEAR}|{_IN_URL}").cast("double"),
+        "password": F.col("before").rlike(f"(?i)({PASSWORD_WORDS}){_NEAR}|{_IN_URL}").cast("double"),
+        "known": c.rlike(KNOWN_SECRET).cast("double"),
+        "placeholder": c.rlike(PLACEHOLDER).cast("double"),
+        "assigned": F.col("before").rlike(r"[=:>(]\s*\\?[\"'`]?$").cast("double"),
         "quoted": F.col("before").rlike("[\"'`]$").cast("double"),
         "mock_path": F.col("path").rlike(f"(?i){MOCK_PATHS}").cast("double"),
     }
@@ -116,30 +188,54 @@ def with_features(candidates: DataFrame) -> DataFrame:
     return assembler.transform(candidates.withColumns(columns)).drop(*columns)
 
 
-def labelled_examples(spark: SparkSession, n: int = 2000) -> DataFrame:
-    """Made-up labelled findings: random keys in assignments, and harmless look-alikes."""
-    key = F.sha2(F.col("id").cast("string"), 256)
-    kind = F.col("id") % 8
+def labelled_examples(spark: SparkSession, n: int = 4000) -> DataFrame:
+    """Made-up labelled findings: keys and passwords, and harmless look-alikes."""
+    number = F.col("id")
+    key = F.sha2(number.cast("string"), 256)
     mixed = F.translate(F.base64(F.unhex(key)), "=", "")
-    secret = F.when(kind == 0, F.substring(key, 1, 40)).when(kind == 1, F.substring(key, 1, 18))
-    secret = secret.when(kind == 2, F.substring(mixed, 1, 32)).when(
-        kind == 3, F.concat(F.lit("AKIA"), F.substring(F.upper(F.translate(mixed, "+/", "XY")), 1, 16))
-    )
-    number = F.lpad(F.conv(F.substring(key, 1, 13), 16, 10), 16, "4")
-    plain = F.when(kind == 4, number).when(kind == 5, F.concat(F.lit("user-name-page-"), F.col("id")))
-    plain = plain.when(kind == 6, F.concat_ws("-", F.lit("release-2024"), F.col("id"), F.lit("build"))).when(
-        kind == 7, F.concat(F.lit("images/"), F.col("id"), F.lit("/index-file-data"))
-    )
-    named = F.element_at(
-        F.array(*[F.lit(w) for w in ('token = "', "password=", "api_key: ", 'secret = "')]), (F.col("id") / 8 % 4 + 1).cast("int")
-    )
-    before = F.when(kind == 3, F.lit("the ")).when(kind < 3, named).otherwise(F.lit("see "))
+
+    def pick(values: str, salt: int = 0) -> Column:
+        """One of the values, which ``|`` separates."""
+        options = values.split("|")
+        return F.element_at(F.array(*[F.lit(v) for v in options]), F.pmod(F.xxhash64(number, F.lit(salt)), F.lit(len(options))).cast("int") + 1)
+
+    words = "dragon|winter|purple|monkey|candle|silver|rocket|garden|battery|staple|horse|correct|river|summer|tiger|coffee"
+    prose = "reset|needed|expired|policy|was|must|must be changed|of the day|in the vault|and|holder|count|said|field|to open the door|manager"
+    digits = F.conv(F.substring(key, 1, 13), 16, 10)
+    named = pick('token = "|password=|api_key: |secret = "')
+    password = pick('password=|pwd: |passphrase = "|db_password: |postgres://app:|Pwd=')
+    punctuated = F.concat(F.substring(mixed, 1, 3), pick("!|#|.|$"), F.substring(mixed, 4, 2), pick("&|@|%|*", 1), F.substring(mixed, 6, 3))
+    phrase = F.concat_ws(" ", *[pick(words, salt) for salt in range(4)])
+    secrets = [
+        (named, F.substring(key, 1, 40)),
+        (named, F.substring(key, 1, 18)),
+        (named, F.substring(mixed, 1, 32)),
+        (F.lit("the "), F.concat(F.lit("AKIA"), F.substring(F.upper(F.translate(mixed, "+/", "XY")), 1, 16))),
+        (F.lit("the "), F.concat(F.lit("AKIA"), F.substring(F.translate(F.upper(mixed), "0123456789+/", "QWERTYUIOPXY"), 1, 16))),
+        (pick("password is |password=|pwd: |postgres://app:|secret = |token: "), punctuated),
+        (pick("password is |password=|pwd: |postgres://app:"), F.concat(pick(words), F.substring(digits, 1, 3))),
+        (password, F.when(number % 3 == 0, F.substring(digits, 1, 6)).when(number % 3 == 1, pick(words)).otherwise(phrase)),
+    ]
+    harmless = [
+        (F.lit("see "), F.lpad(digits, 16, "4")),
+        (F.lit("see "), F.concat(F.lit("user-name-page-"), number)),
+        (F.lit("see "), F.concat_ws("-", F.lit("release-2024"), number, F.lit("build"))),
+        (F.lit("see "), F.concat(F.lit("images/"), number, F.lit("/index-file-data"))),
+        (pick("password |the secret |token |author |passphrase |password is ", 1), pick(prose)),
+        (pick("the password |a token |authors |secretary ", 1), pick(prose)),
+        (pick('password = |token: |secret="|pwd='), pick("null|None|true|${PASSWORD}|<password>|********|string|getpass()|os.environ['KEY']|required")),
+        (pick("max_tokens = |tokens: |token count: "), F.substring(digits, 1, 4)),
+    ]
+    before, candidate = F.lit(None), F.lit(None)
+    for kind, (lead, value) in enumerate(secrets + harmless):
+        before = F.when(number % 16 == kind, lead).otherwise(before)
+        candidate = F.when(number % 16 == kind, value).otherwise(candidate)
     return spark.range(n).select(
         F.lit("").alias("path"),
-        F.coalesce(secret, plain).alias("candidate"),
+        candidate.alias("candidate"),
         before.alias("before"),
         F.lit(" ").alias("after"),
-        (kind < 4).cast("double").alias("label"),
+        (number % 16 < len(secrets)).cast("double").alias("label"),
     )
 
 
