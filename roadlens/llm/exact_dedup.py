@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm.expressions import text_or_empty
-from roadlens.llm.storage import new_folder, stored
+from roadlens.llm.storage import new_folder, stored, stored_with_key
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -111,16 +111,21 @@ def find_copies(
     id_col: str = "doc_id",
     text_col: str = "text",
     digest: Callable[[Column], Column] = sha256,
+    key_col: str | None = None,
 ) -> DataFrame:
-    """For every row of ``docs``: id, digest, keep_id, group_size and kept."""
+    """For every row of ``docs``: id, row, digest, keep_id, group_size and kept.
+
+    ``row`` is the row's value of ``key_col``, a unique number, or a number made up here.
+    """
     spark = docs.sparkSession
     folder = new_folder(spark, "exact-dedup")
     text = text_or_empty(F.col(text_col))
+    row = F.col(key_col) if key_col else F.monotonically_increasing_id()
     arrivals = stored(
         docs.select(
             F.col(id_col).alias("id"),
             digest(text).alias("digest"),
-            F.monotonically_increasing_id().alias("row"),
+            row.alias("row"),
             F.input_file_name().alias("locator"),
         ),
         f"{folder}/arrivals",
@@ -128,7 +133,7 @@ def find_copies(
     update_state(spark, f"{folder}/arrivals", f"{folder}/state")
     hits = read_state(spark, f"{folder}/state").where("group_size > 1").drop("keep_locator")
 
-    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), digest(text).alias("digest"))
+    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), digest(text).alias("digest"), row.alias("row"))
     compared = _classes(_with_hit_digest(texts.withColumn("row", F.lit(0)), hits))
     mixed = stored(
         compared.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest"),
@@ -140,6 +145,7 @@ def find_copies(
         result = arrivals.join(mixed, "digest", "left_anti")
     result = result.join(hits, "digest", "left").select(
         "id",
+        "row",
         "digest",
         F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
@@ -152,11 +158,10 @@ def find_copies(
 
 def _resolve_by_text(texts: DataFrame, mixed: DataFrame, folder: str) -> DataFrame:
     """The same result for rows whose digest several different texts share."""
-    rows = stored(
-        texts.join(mixed, "digest", "left_semi").withColumn("row", F.monotonically_increasing_id()), folder
-    )
+    rows = stored(texts.join(mixed, "digest", "left_semi"), folder)
     return rows.join(_classes(rows), ["digest", "text"]).select(
         "id",
+        "row",
         "digest",
         F.col("keeper.id").alias("keep_id"),
         "group_size",
@@ -165,9 +170,11 @@ def _resolve_by_text(texts: DataFrame, mixed: DataFrame, folder: str) -> DataFra
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text another row repeats, columns unchanged.
+    """``docs`` with one row of each text, columns unchanged.
 
-    Identifiers should be unique: rows that share one go together if either is dropped.
+    Identifiers may repeat or be null: rows are told apart by a key of their own.
     """
-    dropped = find_copies(docs, id_col, text_col).where(~F.col("kept")).select(F.col("id").alias(id_col))
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    rows, key = stored_with_key(docs, new_folder(docs.sparkSession, "drop-copies"))
+    found = find_copies(rows, id_col, text_col, key_col=key)
+    dropped = found.where(~F.col("kept")).select(F.col("row").alias(key))
+    return rows.join(dropped, key, "left_anti").select(docs.columns)

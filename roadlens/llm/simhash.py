@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm.components import connected_components
-from roadlens.llm.storage import new_folder, stored
+from roadlens.llm.storage import new_folder, stored, stored_with_key
 
 BITS = 64
 SEED = 42
@@ -63,15 +63,25 @@ def fingerprint(text: str | None, shingle: int) -> int:
     return int(bits.view("<i8")[0])
 
 
-def with_fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> DataFrame:
-    """``id`` and ``fingerprint`` (signed 64-bit) of every row."""
+def with_fingerprints(
+    docs: DataFrame, id_col: str, text_col: str, shingle: int, key_col: str | None = None
+) -> DataFrame:
+    """``id``, ``row`` and ``fingerprint`` (signed 64-bit) of every row.
+
+    ``row`` is the row's value of ``key_col``, a unique number, or a number made up here.
+    """
 
     @F.pandas_udf("long")
     def fingerprints(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
             yield pd.Series([fingerprint(t, shingle) for t in batch], dtype="int64")
 
-    return docs.select(F.col(id_col).alias("id"), fingerprints(F.col(text_col).cast("string")).alias("fingerprint"))
+    row = F.col(key_col) if key_col else F.monotonically_increasing_id()
+    return docs.select(
+        F.col(id_col).alias("id"),
+        row.alias("row"),
+        fingerprints(F.col(text_col).cast("string")).alias("fingerprint"),
+    )
 
 
 def covering_masks(radius: int, seed: int = SEED) -> list[int]:
@@ -152,30 +162,48 @@ def fingerprint_links(fingerprints: DataFrame, radius: int, folder: str) -> Data
 
 
 def near_duplicate_components(
-    docs: DataFrame, shingle: int = 5, radius: int = 3, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    shingle: int = 5,
+    radius: int = 3,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    key_col: str | None = None,
 ) -> DataFrame:
-    """For every row: id, fingerprint (signed 64-bit) and component_id.
+    """For every row: id, fingerprint (signed 64-bit), component_id, row and kept.
 
-    ``component_id`` is the smallest identifier in the row's component.
+    ``component_id`` is the smallest identifier in the row's component (null if it has
+    none). One row of each component is ``kept``: one with that identifier. ``row`` is as
+    in :func:`with_fingerprints`.
     """
     folder = new_folder(docs.sparkSession, "simhash")
-    rows = stored(with_fingerprints(docs, id_col, text_col, shingle), f"{folder}/fingerprints")
-    distinct = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("first_id")), f"{folder}/distinct")
+    rows = stored(with_fingerprints(docs, id_col, text_col, shingle, key_col), f"{folder}/fingerprints")
+    place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")
+    distinct = stored(rows.groupBy("fingerprint").agg(F.min(place).alias("first")), f"{folder}/distinct")
     links = fingerprint_links(distinct.select("fingerprint"), radius, folder)
     members = stored(connected_components(links, folder).withColumnRenamed("node", "fingerprint"), f"{folder}/members")
     linked = members.join(distinct, "fingerprint")
-    smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = members.join(smallest, "component").select("fingerprint", "component_id")
+    smallest = linked.groupBy("component").agg(F.min("first").alias("keeper"))
+    named = members.join(smallest, "component").select("fingerprint", "keeper")
     classes = distinct.join(named, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
+        "fingerprint", F.coalesce("keeper", "first").alias("keeper")
+    )
+    return rows.join(stored(classes, f"{folder}/classes"), "fingerprint").select(
+        "id",
+        "fingerprint",
+        F.col("keeper.id").alias("component_id"),
+        "row",
+        (F.col("keeper.row") == F.col("row")).alias("kept"),
     )
-    return rows.join(stored(classes, f"{folder}/classes"), "fingerprint").select("id", "fingerprint", "component_id")
 
 
 def keep_one_per_component(
     docs: DataFrame, shingle: int, radius: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` with one document of each component: the one with the smallest identifier."""
-    found = near_duplicate_components(docs, shingle, radius, id_col, text_col)
-    dropped = found.where("id <> component_id").select(F.col("id").alias(id_col))
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    """``docs`` with one row of each component: one with the smallest identifier.
+
+    Identifiers may repeat or be null: rows are told apart by a key of their own.
+    """
+    rows, key = stored_with_key(docs, new_folder(docs.sparkSession, "keep-one"))
+    found = near_duplicate_components(rows, shingle, radius, id_col, text_col, key)
+    dropped = found.where(~F.col("kept")).select(F.col("row").alias(key))
+    return rows.join(dropped, key, "left_anti").select(docs.columns)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadlens.session import run_dir
 
@@ -20,3 +23,12 @@ def stored(df: DataFrame, folder: str) -> DataFrame:
     """
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def stored_with_key(df: DataFrame, folder: str) -> tuple[DataFrame, str]:
+    """``df`` stored with a column that numbers its rows uniquely, and that column's name.
+
+    The numbers are written with the rows, so every later read sees the same ones.
+    """
+    key = f"row_{uuid.uuid4().hex}"
+    return stored(df.withColumn(key, F.monotonically_increasing_id()), folder), key

@@ -51,6 +51,16 @@ def test_repeated_rows_leave_one_in_their_group(spark):
     assert exact_dedup.find_copies(docs).where("kept").count() == 2
 
 
+@pytest.mark.parametrize(
+    "keep_one", [exact_dedup.drop_copies, lambda docs: simhash.keep_one_per_component(docs, 3, 3)]
+)
+def test_one_row_stays_when_identifiers_repeat_or_are_null(spark, keep_one):
+    texts = {name: " ".join(f"{name}{n}" for n in range(40)) for name in "abcd"}
+    ids = [(1, "a"), (1, "a"), (2, "b"), (3, "b"), (2, "c"), (3, "c"), (None, "d"), (None, "d")]
+    docs = spark.createDataFrame([(n, texts[name]) for n, name in ids], "doc_id long, text string")
+    assert sorted(r["text"] for r in keep_one(docs).collect()) == sorted(texts.values())
+
+
 def test_masks_leave_out_any_three_bits():
     masks = [m & (2**64 - 1) for m in simhash.covering_masks(3)]
     rng = random.Random(5)
