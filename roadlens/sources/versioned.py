@@ -1,10 +1,12 @@
 """Table folders whose contents a rerun replaces without deleting anything.
 
-A run first writes to a hidden folder inside the table's. Only when that is complete
-are the table's earlier files moved to another hidden folder and the new ones put in
-their place, Spark's ``_SUCCESS`` marker last. A plain read of the table path gives the
-rows of one run. Earlier contents stay in the hidden folders until an operator removes
-them; a run that dies while writing leaves the table as it was.
+Spark writes each run to a folder of its own beside the table, in ``_<table>-runs``; its
+``_SUCCESS`` marker commits the run. Readers here take the newest committed run from that
+moment on. Then the table's folder is exchanged for the run's, each renamed as a whole,
+so a plain read of the table path never mixes rows of two runs. If a run dies between the
+two renames the path is missing until the next run, but :func:`read_latest` and the next
+merge still find the newest contents. Earlier contents stay beside the table until an
+operator removes them. One run at a time may write a table.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-_NEW, _OLD = "_new-", "_old-"
+_NEW, _OLD = "new-", "old-"
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -39,34 +41,44 @@ def committed_children(spark: SparkSession, path: str, prefix: str) -> list[str]
     return sorted(names)
 
 
-def _move_files(spark: SparkSession, source: str, target: str, order: int) -> None:
-    """Move what lies in ``source`` into ``target``, the marker first (-1) or last (1)."""
-    jvm = spark.sparkContext._jvm
+def _runs_folder(table: str) -> str:
+    parent, _, name = table.rpartition("/")
+    return f"{parent}/_{name}-runs" if parent or table.startswith("/") else f"_{name}-runs"
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
     p, fs = _hadoop_fs(spark, source)
-    paths = [status.getPath() for status in fs.listStatus(p)]
-    paths = [path for path in paths if not path.getName().startswith((_NEW, _OLD))]
-    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(target))
-    for path in sorted(paths, key=lambda path: order * (path.getName() == "_SUCCESS")):
-        if not fs.rename(path, jvm.org.apache.hadoop.fs.Path(target, path.getName())):
-            raise OSError(f"could not move {path} to {target}")
+    if not fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"could not rename {source} to {target}")
 
 
 def write_version(writer: DataFrameWriter, table_path: str, fmt: str = "parquet") -> str:
     """Write new contents of the table at ``table_path`` and put them in place; return the path."""
     spark = writer._spark
     table = table_path.rstrip("/")
+    runs = _runs_folder(table)
     run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + f"-{uuid.uuid4().hex[:8]}"
-    writer.mode("errorifexists").format(fmt).save(f"{table}/{_NEW}{run}")
-    if latest_version(spark, table):
-        _move_files(spark, table, f"{table}/{_OLD}{run}", -1)
-    _move_files(spark, f"{table}/{_NEW}{run}", table, 1)
+    writer.mode("errorifexists").format(fmt).save(f"{runs}/{_NEW}{run}")
+    # The newest run stays readable under its own name until it is in place.
+    for name in committed_children(spark, runs, _NEW):
+        if name != f"{_NEW}{run}":
+            _rename(spark, f"{runs}/{name}", f"{runs}/{_OLD}{name.removeprefix(_NEW)}")
+    p, fs = _hadoop_fs(spark, table)
+    if fs.exists(p):
+        _rename(spark, table, f"{runs}/{_OLD}before-{run}")
+    _rename(spark, f"{runs}/{_NEW}{run}", table)
     return table
 
 
 def latest_version(spark: SparkSession, table_path: str) -> str | None:
-    """The table's path, or None while no run has completed."""
-    p, fs = _hadoop_fs(spark, f"{table_path.rstrip('/')}/_SUCCESS")
-    return table_path.rstrip("/") if fs.exists(p) else None
+    """The folder of the newest committed run, or None while no run has completed."""
+    table = table_path.rstrip("/")
+    runs = _runs_folder(table)
+    waiting = committed_children(spark, runs, _NEW)
+    if waiting:
+        return f"{runs}/{waiting[-1]}"
+    p, fs = _hadoop_fs(spark, f"{table}/_SUCCESS")
+    return table if fs.exists(p) else None
 
 
 def read_latest(

@@ -90,3 +90,26 @@ def test_latest_versions_any_split(spark, medium_dir, scratch, batches):
     got = versioned.read_latest(spark, table)
     assert got.columns == VERSION_COLUMNS
     assert_matches(got, medium_dir, incremental.UPSERT_LATEST_VERSIONS_SQL)
+
+
+@pytest.mark.parametrize("renames", [0, 1])
+def test_merge_after_a_run_that_died_while_replacing_the_table(spark, small_dir, scratch, monkeypatch, renames):
+    raw = tables.collision_reports(spark, small_dir)
+    table = f"{scratch}/reports"
+    parts = [raw.where(F.coalesce(F.col("dr_number"), F.lit(0)) % 3 == n) for n in range(3)]
+    incremental.merge_latest_versions(parts[0], table)
+    rename, done = versioned._rename, []
+
+    def dies(*args):
+        if len(done) == renames:
+            raise OSError("the run dies here")
+        done.append(args)
+        rename(*args)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(versioned, "_rename", dies)
+        with pytest.raises(OSError, match="dies here"):
+            incremental.merge_latest_versions(parts[1], table)
+    incremental.merge_latest_versions(parts[2], table)
+    for found in (versioned.read_latest(spark, table), spark.read.parquet(table)):
+        assert_matches(found, small_dir, incremental.UPSERT_LATEST_VERSIONS_SQL)
