@@ -33,8 +33,10 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta source trac
 #: Elements whose content is not text.
 RAW_TAGS = "script|style|template|noscript|textarea|svg|iframe"
 
+#: A self-closed ``svg`` has no content; HTML ignores the slash on the other raw elements.
 _TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW_TAGS})\b(?:[^>]*+)>(?:.*?</(?P=raw)\s*+>|.*\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+(?<=/)>"
+    rf"|<(?P<raw>{RAW_TAGS})(?=[\s/>])(?:[^>]*+)>(?:.*?</(?P=raw)\s*+>|.*\Z)"
     r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>"
     r"|<[!?][^>]*+>",
     re.DOTALL | re.IGNORECASE,
