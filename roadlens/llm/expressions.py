@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,3 +29,9 @@ def words(text: Column) -> Column:
 def count_in_class(text: Column, char_class: str) -> Column:
     """How many characters of ``text`` the inside of a regex class matches."""
     return F.length(F.regexp_replace(text, f"[^{char_class}]+", "")).cast("long")
+
+
+def lower_ascii(text: Column) -> Column:
+    """``text`` with only the letters A-Z lower-cased."""
+    plain = F.octet_length(text) == F.char_length(text)
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))

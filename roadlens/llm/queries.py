@@ -17,6 +17,8 @@ from roadlens.llm import (
     exact_dedup,
     html_blocks,
     language,
+    lexical_search,
+    line_dedup,
     packing,
     pii,
     quality,
@@ -146,3 +148,19 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     candidates = stored(found, f"{new_folder(spark, 'secret-scan')}/candidates")
     labelled = secret_scan.labelled_examples(spark).unionByName(secret_scan.label_by_format(candidates))
     return secret_scan.scan(candidates, secret_scan.train(labelled)).withColumnRenamed("id", "doc_id")
+
+
+def lines_kept_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of each document, how many of them an earlier document has too, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    n_lines = F.size(F.split("text", "\n", -1)).cast("long")
+    kept = line_dedup.drop_repeated_lines(docs.withColumn("n_lines", n_lines))
+    return kept.select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256")
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to find leaked test questions."""
+    found = lexical_search.search(read_table(spark, data_dir, "benchmark"), read_table(spark, data_dir, "documents"))
+    return found.withColumnRenamed("id", "doc_id")
