@@ -173,12 +173,13 @@ def read_exported_csv(spark: SparkSession, folder: str) -> DataFrame:
 def csv_preprocess_job(lines: DataFrame, output_dir: str) -> DataFrame:
     """Preprocess raw CSV export lines and save the result as CSV, with side reports.
 
-    Writes ``quarantine`` (bad lines), ``null_profile``, ``cleaning_audit`` and ``processed``
+    Writes ``lines`` (all lines as parsed), ``quarantine`` (bad lines), ``null_profile``, ``cleaning_audit`` and ``processed``
     under ``output_dir`` and returns the processed table as read back. Missing text is
     the empty string there; missing numbers are null.
     """
     spark, base = lines.sparkSession, output_dir.rstrip("/")
-    rows, bad = feed.parse_feed(lines)
+    versioned.write_version(feed.parse_lines(lines).write, f"{base}/lines")
+    rows, bad = feed.split_parsed(spark.read.parquet(f"{base}/lines"))
     versioned.write_version(bad.write, f"{base}/quarantine")
     versioned.write_version(rows.drop("file_name", "line_no").write, f"{base}/parsed")
     parsed = spark.read.parquet(f"{base}/parsed")

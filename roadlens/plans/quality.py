@@ -9,6 +9,7 @@ from roadlens.operators import profiling, validation
 from roadlens.operators.features import auto_timestamps
 from roadlens.plans.incidents import date_parse_sql, strip_sql, text_clean_sql
 from roadlens.schema import RAW_COLUMNS
+from roadlens.session import run_dir
 
 
 def table_summary(raw: DataFrame) -> DataFrame:
@@ -37,9 +38,11 @@ def validate_and_quarantine(
 ) -> DataFrame:
     """Write rows that break a rule to one table and all others to another; return the rule counts.
 
-    The rule counts are gathered with ``observe`` while the quarantine is written.
+    The checked rows are stored once, under the checkpoint folder, and the rule counts are
+    gathered with ``observe`` meanwhile; both tables are then read from there.
     """
     spark = raw.sparkSession
+    checked_path = f"{run_dir(spark, 'validation')}/checked"
     flagged = validation.flag_rules(raw, areas, districts)
     seen = Observation("validation")
     observed = flagged.observe(
@@ -47,11 +50,13 @@ def validate_and_quarantine(
         F.count(F.lit(1)).alias("_checked"),
         *[F.count_if(F.col(f"rule_{r}")).alias(r) for r in validation.RULES],
     )
-    validation.quarantine(observed, RAW_COLUMNS).write.mode("errorifexists").parquet(quarantine_path)
+    observed.write.parquet(checked_path)
     counts = seen.get
     checked = int(counts["_checked"])
     rows = [(r, int(counts[r]), _percent(int(counts[r]), checked)) for r in validation.RULES]
-    validation.passing(flagged, RAW_COLUMNS).write.mode("errorifexists").parquet(passing_path)
+    stored = spark.read.schema(flagged.schema).parquet(checked_path)
+    validation.quarantine(stored, RAW_COLUMNS).write.mode("errorifexists").parquet(quarantine_path)
+    validation.passing(stored, RAW_COLUMNS).write.mode("errorifexists").parquet(passing_path)
     return spark.createDataFrame(rows, "rule string, violations bigint, percentage double")
 
 

@@ -237,8 +237,10 @@ def heavy_hitter_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed report rows parsed from the raw CSV export lines; bad lines go to a quarantine table."""
-    rows, bad = feed.parse_feed(tables.feed_lines(spark, data_dir))
-    bad.write.parquet(f"{run_dir(spark, 'feed-ingest')}/quarantine")
+    folder = run_dir(spark, "feed-ingest")
+    feed.parse_lines(tables.feed_lines(spark, data_dir)).write.parquet(f"{folder}/lines")
+    rows, bad = feed.split_parsed(spark.read.parquet(f"{folder}/lines"))
+    bad.write.parquet(f"{folder}/quarantine")
     return rows
 
 

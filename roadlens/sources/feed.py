@@ -154,24 +154,19 @@ def typed_columns(field_of) -> dict[str, Column]:
     return out
 
 
-def parse_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed report rows and the quarantine of malformed or unreadable lines.
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Every data line, parsed once: the report columns, or ``line`` and the ``reason`` why not.
 
-    Returns ``(rows, quarantine)``. ``rows`` has the report columns plus
-    ``file_name`` and ``line_no``; ``quarantine`` has ``file_name, line_no,
-    line, reason``.
+    Has ``file_name`` and ``line_no`` too. Of header names that repeat in a file, the first counts.
     """
-    classified = classify_lines(lines)
-    candidates = evaluate_once(
-        classified.where(F.col("kind") == "candidate"),
-        # Guarded so the map is only built where the sizes agree, whatever order
-        # the optimizer evaluates the filters in.
-        _fields=F.when(
-            F.size("header_fields") == F.size("fields"),
-            F.map_from_arrays(F.col("header_fields"), F.col("fields")),
-        ),
-    )
-    typed = evaluate_once(candidates, **typed_columns(lambda h: F.col("_fields")[h]))
+    kind = F.col("kind")
+    classified = classify_lines(lines).where(kind.isin("candidate", "malformed"))
+
+    def field_of(header: str) -> Column:
+        place = F.array_position("header_fields", header).cast("int")
+        return F.when(kind == "candidate", F.get("fields", place - 1))
+
+    typed = evaluate_once(classified, **typed_columns(field_of))
     unreadable = F.lit(False)
     for column in INTEGER_COLUMNS:
         unreadable = unreadable | (F.col(f"_raw_{column}").isNotNull() & F.col(column).isNull())
@@ -179,15 +174,27 @@ def parse_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("_raw_location").isNotNull()
         & (F.col("latitude").isNull() | F.col("longitude").isNull())
     )
-    typed = evaluate_once(typed, _unreadable=F.coalesce(unreadable, F.lit(False)))
-    rows = typed.where(~F.col("_unreadable")).select(*OUTPUT_COLUMNS)
-    bad_fields = typed.where(F.col("_unreadable")).select(
-        "file_name", "line_no", "line", F.lit("unreadable").alias("reason")
-    )
-    malformed = classified.where(F.col("kind") == "malformed").select(
-        "file_name", "line_no", "line", F.lit("malformed").alias("reason")
-    )
-    return rows, malformed.unionByName(bad_fields)
+    reason = F.when(kind == "malformed", "malformed").when(unreadable, "unreadable")
+    bad_line = F.when(F.col("reason").isNotNull(), F.col("line"))
+    return evaluate_once(typed, reason=reason).select(*OUTPUT_COLUMNS, bad_line.alias("line"), "reason")
+
+
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The typed rows of :func:`parse_lines` and the quarantine of bad lines.
+
+    The rows have :data:`OUTPUT_COLUMNS`; the quarantine has ``file_name, line_no, line, reason``.
+    """
+    rows = parsed.where(F.col("reason").isNull()).select(*OUTPUT_COLUMNS)
+    return rows, parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+
+
+def parse_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed report rows and the quarantine of malformed or unreadable lines.
+
+    Each of the two parses the lines when it is read. To use both, store :func:`parse_lines`
+    and split that.
+    """
+    return split_parsed(parse_lines(lines))
 
 
 def file_summary(lines: DataFrame) -> DataFrame:

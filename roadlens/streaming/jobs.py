@@ -195,14 +195,14 @@ def start_feed_files(
     write_bad = changelog.write_changes(quarantine_table)
 
     def parse(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds two writes; keep it for both instead of reading it twice.
-        batch = batch.persist()
+        # The parsed lines feed two writes; keep them for both instead of parsing twice.
+        parsed = feed.parse_lines(batch).persist()
         try:
-            rows, bad = feed.parse_feed(batch)
+            rows, bad = feed.split_parsed(parsed)
             write_rows(rows, batch_id)
             write_bad(bad, batch_id)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     writer = feed_line_stream(spark, landing, files_per_batch).writeStream.foreachBatch(parse)
     return _start(spark, writer, trigger, checkpoint)

@@ -9,6 +9,7 @@ from roadlens.operators.cleaning import drop_empty_rows, normalize_text
 from roadlens.operators.features import add_calendar_features
 from roadlens.schema import COLLISION_REPORTS, FEED_LINES, PROCESSED_COLUMNS, RAW_COLUMNS
 
+
 def report_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Report rows from Parquet files landing under ``landing`` (a folder or glob)."""
     reader = spark.readStream.schema(COLLISION_REPORTS)
@@ -31,7 +32,9 @@ def without_copies(reports: DataFrame) -> DataFrame:
     The de-duplication state never expires; it holds a digest of each row, not the row.
     """
     values = F.struct(*[F.col(c) + F.lit(0.0) if t == "double" else F.col(c) for c, t in reports.dtypes])
-    rows = drop_empty_rows(reports).withColumn("_row", F.sha2(F.to_json(values), 256))
+    # By default JSON shows only milliseconds.
+    as_text = F.to_json(values, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+    rows = drop_empty_rows(reports).withColumn("_row", F.sha2(as_text, 256))
     return rows.dropDuplicates(["_row"]).drop("_row")
 
 

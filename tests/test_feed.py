@@ -108,3 +108,12 @@ def test_file_summary_counts_add_up(spark, medium_dir):
     for r in summary.itertuples():
         assert r.data_lines + r.blank_lines + r.repeated_headers + r.malformed_lines == per_file[r.file_name] - 1
         assert r.layout in ("new", "old", "other")
+
+
+def test_repeated_and_missing_header_names(spark):
+    """Of columns with the same name the first counts, also where the name is empty."""
+    lines = ["DR Number,Address,,,Address", "17,A ST,x,y,B ST", "x,A ST,,,", "18,,,,C ST"]
+    table = spark.createDataFrame([(n, "f", n + 1, line) for n, line in enumerate(lines)], "line_id long, file_name string, line_no int, line string")
+    rows, bad = feed.parse_feed(table)
+    assert sorted((r["dr_number"], r["address"]) for r in rows.collect()) == [(17, "A ST"), (18, None)]
+    assert [(r["line_no"], r["reason"]) for r in bad.collect()] == [(3, "unreadable")]

@@ -76,3 +76,13 @@ def test_forecast_matches_numpy_per_area(spark, small_dir):
             m = last + h
             s = resid[moy == m % 12].mean() if (moy == m % 12).any() else 0.0
             assert r.forecast == pytest.approx(max(0.0, a + b * (m - grp.m.min()) + s), abs=1e-6)
+
+
+def test_projected_coordinates_and_empty_tables(spark):
+    # Made-up points in feet, as projected data has them.
+    rows = [(1_840_123.25, 6_471_234.5)] * 5 + [(float("inf"), 1.0), (float("nan"), 1.0)]
+    points = spark.createDataFrame(rows, "latitude double, longitude double")
+    (zone,) = spatial.hotspot_zones(points).collect()
+    assert (zone["lat_cell"], zone["lon_cell"], zone["zone_incidents"]) == (368_024_650, 1_294_246_900, 5)
+    assert spatial.hotspot_clusters(points.limit(0)).count() == 0
+    assert spatial.hotspot_zones(points.limit(0)).count() == 0

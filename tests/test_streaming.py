@@ -158,3 +158,11 @@ def test_watermark_never_overcounts_in_many_batches(spark, small_dir, scratch):
     for start, n in zip(pd.to_datetime(got.window_start), got.incident_count):
         assert 0 < n <= truth[start]
     assert (got.window_end - got.window_start == pd.Timedelta(hours=1)).all()
+
+
+def test_reports_a_microsecond_apart_both_stay(spark, small_dir, scratch):
+    report = tables.collision_reports(spark, small_dir).where("dr_number IS NOT NULL AND ingest_ts IS NOT NULL").limit(1)
+    micros = [report.withColumn("ingest_ts", F.expr(f"timestamp_ntz'2024-05-01 10:00:00.00000{n}'")) for n in (1, 1, 2)]
+    micros[0].union(micros[1]).union(micros[2]).coalesce(1).write.parquet(f"{scratch}/landing/one")
+    jobs.start_ingest(spark, f"{scratch}/landing/*", f"{scratch}/table", f"{scratch}/ckpt").awaitTermination()
+    assert jobs.read_ingested(spark, f"{scratch}/table").count() == 2
