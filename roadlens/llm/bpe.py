@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import base64
 import codecs
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
@@ -36,6 +36,8 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 
 #: Bytes read between two looks at which tokens are settled.
 _STRIDE = 256
+#: Most states remembered; then they are built anew.
+_MAX_STATES = 1 << 18
 #: Most token pairs remembered; a full table starts again empty.
 _MAX_PAIRS = 1 << 18
 #: Pieces, and chunks between spaces, in a generation of remembered ones.
@@ -50,24 +52,24 @@ def parse_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
 
 
 class _State(dict):
-    """A deterministic state, by byte: the next state and the tokens ending there, longest first.
+    """A deterministic state: for each next byte the state after it and the last token up to there.
 
-    Each of these tokens comes with its length and with the tokens that may stand before it.
+    It stands for the longest ``suffix`` of the text that may still grow into a token, and for the
+    last tokens at its start, after each of its bytes and thus at its end.
     """
 
-    def __init__(self, suffix: bytes, transducer: Transducer) -> None:
+    def __init__(self, suffix: bytes, lasts: tuple[int, ...], transducer: Transducer) -> None:
         super().__init__()
-        self.suffix, self.transducer = suffix, transducer
+        self.suffix, self.lasts, self.transducer = suffix, lasts, transducer
 
-    def __missing__(self, byte: int) -> tuple[_State, tuple[tuple[int, int, _Before], ...]]:
+    def __missing__(self, byte: int) -> tuple[_State, int]:
         owner, grown = self.transducer, self.suffix + bytes((byte,))
         suffixes = [grown[at:] for at in range(len(grown))]
+        endings = ((owner.ranks[suffix], self.lasts[-len(suffix)]) for suffix in suffixes if suffix in owner.ranks)
+        token = next(token for token, before in endings if owner.before(token)[before])
         live = next((suffix for suffix in suffixes if suffix in owner.unfinished), b"")
-        if live not in owner.states:
-            owner.states[live] = _State(live, owner)
-        ending = [(len(suffix), owner.ranks[suffix]) for suffix in suffixes if suffix in owner.ranks]
-        self[byte] = owner.states[live], tuple((n, token, owner.before(token)) for n, token in ending)
-        return self[byte]
+        self[byte] = step = owner.state(live, (*self.lasts, token)[-len(live) - 1 :]), token
+        return step
 
 
 class _History(NamedTuple):
@@ -99,13 +101,24 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.lengths = {rank: len(token) for token, rank in ranks.items()}
         self.unfinished = {token[:n] for token in ranks for n in range(1, len(token))}
-        self.states: dict[bytes, _State] = {}
-        self.start = self.states[b""] = _State(b"", self)
+        self.states: dict[tuple[bytes, tuple[int, ...]], _State] = {}
         self.pairs: dict[int, _Before] = {}
         self.n_pairs = 0
         self.histories: dict[int, _History] = {}
 
+    def state(self, suffix: bytes, lasts: tuple[int, ...]) -> _State:
+        """The one state for these values; too many states are all forgotten first."""
+        found = self.states.get((suffix, lasts))
+        if found is None:
+            if len(self.states) >= _MAX_STATES:
+                for state in self.states.values():
+                    state.clear()
+                self.states.clear()
+            found = self.states[suffix, lasts] = _State(suffix, lasts, self)
+        return found
+
     def before(self, token: int) -> _Before:
         """The remembered pairs that end with ``token``."""
         if token not in self.pairs:
@@ -174,11 +187,11 @@ class Transducer:
 
     def _ids(self, last: list[int]) -> list[int]:
         """The tokens up to the end, in order."""
-        ids, end, tokens = [], len(last) - 1, self.tokens
+        ids, end, lengths = [], len(last) - 1, self.lengths
         while end:
             token = last[end]
             ids.append(token)
-            end -= len(tokens[token])
+            end -= lengths[token]
         ids.reverse()
         return ids
 
@@ -196,7 +209,7 @@ class Transducer:
     def encode(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
             return [self.ranks[piece]]
-        state = self.start
+        state = self.state(b"", (-1,))
         ids: list[int] = []
         last = [-1]  # at each place since the last emitted token: the token that ends there
         for at in range(0, len(piece), _STRIDE):
@@ -204,11 +217,8 @@ class Transducer:
                 settled, last = self._settle(last, state.suffix)
                 ids += settled
             for byte in piece[at : at + _STRIDE]:
-                state, ending = state[byte]
-                for length, token, before in ending:
-                    if before[last[-length]]:
-                        last.append(token)
-                        break
+                state, token = state[byte]
+                last.append(token)
         return ids + self._ids(last)
 
 
@@ -218,11 +228,14 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int], pattern: str = PIECES) -> None:
         self.transducer = Transducer(ranks)
         self._split = regex.compile(pattern).findall
-        self._pieces = Recent(lambda piece: self.transducer.encode(piece.encode()), _PIECES_KEPT)
+        self._words_are_pieces = pattern == PIECES
+        self._pieces = Recent(lambda piece: tuple(self.transducer.encode(piece.encode())), _PIECES_KEPT)
         self._cached = CachedEncoder(self._encode, _CHUNKS_KEPT)
 
-    def _encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self._pieces.__getitem__, self._split(text))))
+    def _encode(self, text: str) -> Sequence[int]:
+        if self._words_are_pieces and text[1:].isalpha() and (text[0] == " " or text[0].isalpha()):
+            return self._pieces[text]
+        return tuple(chain.from_iterable(map(self._pieces.__getitem__, self._split(text))))
 
     def encode_to_bytes(self, text: str) -> bytes:
         """The ids of a whole text as little-endian 32-bit numbers."""

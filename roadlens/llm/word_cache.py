@@ -9,15 +9,18 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
-from struct import pack
+from struct import Struct
 
 import numpy as np
 
-_RUN = re.compile(r"\s | \s|^ | $")
-_LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+_RUN = re.compile(r"\s\s")
+#: A space between two other characters; the pattern starts with the space to be found fast.
+_LONE_SPACE = re.compile(r" (?<=\S )(?=\S)")
 #: Longer texts are encoded anew each time.
 _LONGEST = 48
 _ENTRIES = 1 << 18
+#: Packs as many token ids as its place in the list.
+_PACK = [Struct(f"<{n}I").pack for n in range(32)]
 
 
 class Recent(dict):
@@ -43,7 +46,7 @@ class Recent(dict):
 
 
 def _as_bytes(ids: Sequence[int]) -> bytes:
-    return pack(f"<{len(ids)}I", *ids) if len(ids) < 32 else np.asarray(ids, dtype="<u4").tobytes()
+    return _PACK[len(ids)](*ids) if len(ids) < len(_PACK) else np.asarray(ids, dtype="<u4").tobytes()
 
 
 class CachedEncoder:
@@ -57,6 +60,7 @@ class CachedEncoder:
         """The token ids as little-endian unsigned 32-bit numbers."""
         if not text:
             return b""
-        chunks = _LONE_SPACE.split(text) if _RUN.search(text) else text.split(" ")
+        runs = text[0] == " " or text[-1] == " " or _RUN.search(text)
+        chunks = _LONE_SPACE.split(text) if runs else text.split(" ")
         later = map(self._later.__getitem__, chunks[1:])
         return self._first[chunks[0]] + b"".join(later)
