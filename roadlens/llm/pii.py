@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.llm.sampling import hashed_sample
+
 KINDS = ("email", "ip", "card", "phone")
 #: Label 0 is "no personal data".
 LABELS = ("none", *KINDS)
@@ -237,14 +239,9 @@ def field_spans(text: str, model: Field, sure: list[Span], threshold: float) ->
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 2000) -> Field:
     """Fit the field on at most ``sample`` documents of up to 20,000 characters, chosen by hash."""
     text = F.col(text_col).cast("string")
-    rows = (
-        docs.select(F.xxhash64(F.col(id_col)).alias("h"), text.alias("text"))
-        .where(F.col("text").rlike("[0-9@]") & (F.length("text") <= 20_000))
-        .orderBy("h", "text")
-        .limit(sample)
-        .collect()
-    )
-    return fit([row["text"] for row in rows])
+    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
+    marked = rows.where(F.col("text").rlike("[0-9@]") & (F.length("text") <= 20_000))
+    return fit([row["text"] for row in hashed_sample(marked, sample).collect()])
 
 
 SPANS = "array<struct<kind:string,start:int,end:int,sure:boolean>>"

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.llm.expressions import text_or_empty
+from roadlens.llm.sampling import hashed_sample
 
 _CHARS = r"A-Za-z0-9_+/\-"
 #: A whole run of at least 16 characters that holds a digit.
@@ -37,24 +38,28 @@ PASSWORD_WORDS = "passw|pwd|passphrase|mnemonic|(?<![a-z])pass(?![a-z])"
 #: Words that name a secret when they stand before it.
 SECRET_WORDS = f"token|secret|{PASSWORD_WORDS}|api.?key|access.?key|private.?key|credential|auth|bearer"
 
-#: From a secret word to its value: the rest of the name, "for" whom, a sign or space, an opening quote.
+#: From a secret word to its value: the rest of the name (at most 200 characters), "for" whom, a sign or space, an opening quote.
 _TO_VALUE = (
-    r"[\w\-]*+[\\\"'`\])]{0,4}+"
+    r"[\w\-]{0,200}+[\\\"'`\])]{0,4}+"
     r"(?:[ \t]++(?:for|of|to|on)(?:[ \t]++[^\s:=]++){1,3}?(?=[ \t]*+[:=]|[ \t]++(?:is|was)[ \t]))?+"
     r"(?:[ \t]*+(?:[:=]{1,3}+>?|[>(,])\s*+|[ \t]++(?:(?:is|was)[ \t:]++)?+)"
     r"(?:[\[({]\s*+(?=[\"'`]))?+\\?[\"'`]?"
 )
 #: A value in quotes, or up to white space, a closing tag or the next ``;name=`` or ``&name=``.
-#: Punctuation that closes an unquoted value is not part of it.
+#: Punctuation that closes an unquoted value is not part of it. Such a value also ends where the
+#: next secret is named, so that values hardly overlap and grow with the text only.
+_NEXT_NAME = rf"(?:{SECRET_WORDS})[\w\-]{{0,200}}+[\\\"'`\])]{{0,4}}+[:=>(,]"
 _VALUE = (
     r"(?<=\\\")[^\"\\\r\n]++(?=\\\")|(?<=\")(?:[^\"\\\r\n]|\\.)++(?=\")|"
     r"(?<=')(?:[^'\\\r\n]|\\.)++(?=')|(?<=`)[^`\r\n]++(?=`)|"
-    r"(?:(?![;&][\w .\-]{1,40}=|</|[.,;)\"'`]{1,3}+(?:\s|\z))\S)++"
+    r"(?:(?![;&][\w .\-]{1,40}=|</|[.,;)\"'`]{1,3}+(?:\s|\z)|" + _NEXT_NAME + r")\S)++"
 )
 #: These patterns match what leads to a value and only look ahead at the value itself, so
 #: that a name inside one value (``Authorization: Bearer ...``) can have a value as well.
 NAMED_VALUE = f"(?i)(?:{SECRET_WORDS}){_TO_VALUE}(?=({_VALUE}))"
-PHRASE = rf"(?i)(?:{PASSWORD_WORDS}){_TO_VALUE}(?=(\p{{L}}++(?:[ \t]++\p{{L}}++)++))"
+#: A word that does not name a password; a phrase ends before one that does.
+_WORD = rf"(?!\p{{L}}*?(?:{PASSWORD_WORDS}))\p{{L}}++"
+PHRASE = rf"(?i)(?:{PASSWORD_WORDS}){_TO_VALUE}(?=({_WORD}(?:[ \t]++{_WORD})++))"
 URL_PASSWORD = r"://[^\s/:@]*+:(?=([^\s/?#]+)@)"
 
 #: Each kind's pattern, with the candidate as its group, and whether that lies ahead of the match.
@@ -245,18 +250,15 @@ def label_by_format(candidates: DataFrame, sample: int = 20_000) -> DataFrame:
     Known key formats are secrets; plain numbers are not. Others stay unlabelled.
     """
     label = F.when(F.col("candidate").rlike(KNOWN_SECRET), 1.0).when(F.col("candidate").rlike("^[0-9]+$"), 0.0)
-    return (
-        candidates.select("path", "candidate", "before", "after", label.alias("label"))
-        .where("label is not null")
-        .orderBy(F.xxhash64("candidate", "before"), "candidate", "before", "path", "after")
-        .limit(sample)
-    )
+    labelled = candidates.select("path", "candidate", "before", "after", label.alias("label"))
+    return hashed_sample(labelled.where("label is not null"), sample)
 
 
 def train(findings: DataFrame, trees: int = 30, depth: int = 6) -> RandomForestClassificationModel:
     """Fit the forest on findings with a column ``label`` (1 secret, 0 harmless)."""
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=42, labelCol="label", featuresCol="features")
-    return forest.fit(with_features(findings).select("features", "label"))
+    # The copy leaves out the training summary, which holds the session and cannot be sent to tasks.
+    return forest.fit(with_features(findings).select("features", "label")).copy({})
 
 
 def scan(candidates: DataFrame, model: RandomForestClassificationModel, threshold: float = 0.5) -> DataFrame:
