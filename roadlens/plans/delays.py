@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.dates import parse_report_date
@@ -44,6 +44,27 @@ def reporting_delay_stats(incidents: DataFrame) -> DataFrame:
     )
 
 
+def delay_trend_by_area(incidents: DataFrame) -> DataFrame:
+    """Exact median days from collision to filing and to arrival in the feed, per area and month.
+
+    The median keeps each different number of days once with its count, so its memory does not
+    grow with the incidents. It is null where no incident of the month has the date.
+    """
+
+    def median_days(until: Column) -> Column:
+        return F.median(F.datediff(until, F.col("occurred_date")))
+
+    return (
+        incidents.where("area_name IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL")
+        .groupBy("area_name", "year", "month")
+        .agg(
+            F.count("*").alias("incident_count"),
+            median_days(parse_report_date(F.col("date_reported"))).alias("median_filing_delay"),
+            median_days(F.col("ingest_ts").cast("date")).alias("median_feed_delay"),
+        )
+    )
+
+
 def approx_delay_percentiles(incidents: DataFrame) -> DataFrame:
     """Per area: exact report count and approximate 50th, 90th and 99th delay percentiles.
 
@@ -94,3 +115,11 @@ FROM (
 ) WHERE delay_days IS NOT NULL
 GROUP BY area_name ORDER BY area_name
 """
+
+# DuckDB SQL for the delay trend, over ``incidents``.
+DELAY_TREND_BY_AREA_SQL = f"""
+SELECT area_name, year, month, count(*) AS incident_count,
+  median(date_diff('day', occurred_date, {date_parse_sql("date_reported")})) AS median_filing_delay,
+  median(date_diff('day', occurred_date, CAST(ingest_ts AS DATE))) AS median_feed_delay
+FROM incidents WHERE area_name IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL GROUP BY 1, 2, 3
+"""

@@ -120,7 +120,7 @@ def merge_latest_versions(batch_raw: DataFrame, table_path: str) -> str:
 
 
 # DuckDB SQL for all versions of all reports, as the current-reports table shows them.
-_VERSIONS_SQL = f"""
+VERSIONS_SQL = f"""
 SELECT dr_number, ingest_ts, occurred_date,
   CAST(CASE WHEN time_occurred IS NOT NULL THEN least(greatest(floor(time_occurred / 100), 0), 23)
     WHEN occurred_date IS NOT NULL THEN 0 END AS INTEGER) AS hour,
@@ -136,12 +136,18 @@ FROM (
 _TIE_BREAK_SQL = """area_id NULLS LAST, area_name NULLS LAST, address NULLS LAST,
   occurred_date NULLS LAST, hour NULLS LAST, victim_age NULLS LAST"""
 
-# DuckDB SQL for the current-reports table over the whole raw table.
-UPSERT_LATEST_VERSIONS_SQL = f"""
-SELECT * FROM ({_VERSIONS_SQL})
+
+def current_versions_sql(known: str) -> str:
+    """DuckDB SQL for the current-reports table over the raw rows that meet the condition ``known``."""
+    return f"""
+SELECT * FROM ({VERSIONS_SQL}) WHERE {known}
 QUALIFY row_number() OVER (PARTITION BY dr_number ORDER BY ingest_ts DESC NULLS LAST, {_TIE_BREAK_SQL}) = 1
 """
 
+
+# DuckDB SQL for the current-reports table over the whole raw table.
+UPSERT_LATEST_VERSIONS_SQL = current_versions_sql("true")
+
 # DuckDB SQL for the history of every report.
 REPORT_HISTORY_SQL = f"""
 SELECT dr_number,
@@ -150,7 +156,7 @@ SELECT dr_number,
   lead(ingest_ts) OVER by_arrival AS valid_to,
   occurred_date, hour, area_id, area_name, address, victim_age
 FROM (
-  SELECT * FROM ({_VERSIONS_SQL})
+  SELECT * FROM ({VERSIONS_SQL})
   QUALIFY row_number() OVER (PARTITION BY dr_number, ingest_ts ORDER BY {_TIE_BREAK_SQL}) = 1
 )
 WINDOW by_arrival AS (PARTITION BY dr_number ORDER BY ingest_ts NULLS FIRST)

@@ -14,6 +14,8 @@ from roadlens.operators import directory, forecast, spatial
 from roadlens.operators.cleaning import drop_empty_rows
 from roadlens.operators.versions import version_history, version_rows
 from roadlens.plans import (
+    associations,
+    bursts,
     cube,
     delays,
     flow,
@@ -23,10 +25,12 @@ from roadlens.plans import (
     jobs,
     locations,
     profiles,
+    publications,
     quality,
     repairs,
     selections,
     trends,
+    yearbook,
 )
 from roadlens.plans.incidents import clean_incidents as _clean_incidents
 from roadlens.session import run_dir
@@ -377,3 +381,36 @@ def report_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secondary_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return followups.secondary_collisions(incidents(spark, data_dir))
+
+
+def counts_as_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports per area as they stood at each month end."""
+    return publications.counts_as_published(tables.collision_reports(spark, data_dir))
+
+
+def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed between the publications of the last days of 2023 and 2024."""
+    return publications.snapshot_changes(tables.collision_reports(spark, data_dir))
+
+
+def collision_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bursts.collision_bursts(incidents(spark, data_dir))
+
+
+def area_time_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return yearbook.area_time_rollup(incidents(spark, data_dir))
+
+
+def distinct_addresses_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save address summaries per area and day, and answer twelve-month periods from them alone."""
+    folder = f"{run_dir(spark, 'address-summaries')}/daily"
+    yearbook.daily_address_summaries(incidents(spark, data_dir)).write.parquet(folder)
+    return yearbook.distinct_addresses(spark.read.parquet(folder))
+
+
+def delay_trend_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delays.delay_trend_by_area(incidents(spark, data_dir))
+
+
+def frequent_code_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return associations.frequent_sets(incidents(spark, data_dir))
