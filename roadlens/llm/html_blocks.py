@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 #: Elements that start and end a block of text.
 BLOCK_TAGS = frozenset(
-    "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure "
+    "address article aside blockquote body button center dd details dialog dir div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol optgroup option p pre "
     "search section select summary table tbody td tfoot th thead title tr ul".split()
 )
@@ -91,7 +91,9 @@ def leaf_blocks(page: str) -> list[Block]:
                 if names and names[-1] in ("p", "li", "dt", "dd", "option") and (names[-1] == "p" or name == names[-1]):
                     stack.pop()
                 words = [w for found in _NAMES.findall(tag["rest"]) for w in _WORD.findall("".join(found).lower())]
-                stack.append((name, [f"in {name}", *(f"named {word}" for word in words)]))
+                # An article's own header holds its title, a page's header does not.
+                own = name == "header" and not {"article", "main"}.isdisjoint(names)
+                stack.append((name, [f"in {name} of article" if own else f"in {name}", *(f"named {word}" for word in words)]))
     if tag is None or at < last or not _unclosed(tag):
         add(page[at:])
     close()
@@ -159,7 +161,10 @@ OTHER_PARTS = {
     "form": "search login signup contact subscribe",
     "section": "comments related newsletter notice",
     "ul": "menu links tags share",
+    "button": "share print button",
 }
+#: Values of ``role`` on such parts.
+OTHER_ROLES = "dialog alertdialog alert banner navigation complementary contentinfo search toolbar".split()
 
 
 def labelled_pages(n: int = 400, seed: int = 7) -> Iterator[tuple[list[Block], list[int]]]:
@@ -172,26 +177,30 @@ def labelled_pages(n: int = 400, seed: int = 7) -> Iterator[tuple[list[Block], l
     def sentence(mark: str) -> str:
         return mark + " ".join("word" for _ in range(rng.choice((1, 3, 8, 20, 60, 120)))) + "."
 
-    def other() -> str:
-        tag = rng.choice(list(OTHER_PARTS))
+    def other(inside: bool = False) -> str:
+        tag = rng.choice([tag for tag in OTHER_PARTS if not inside or tag != "header"])
         name = rng.choice(OTHER_PARTS[tag].split())
-        named = rng.choice((f' class="{name}"', f' id="{name}"', "" if tag in ("nav", "footer", "aside", "form", "header") else f' class="{name}"'))
+        named = rng.choice((f' class="{name}"', f' id="{name}"', "" if tag in ("nav", "footer", "aside", "form", "header", "button") else f' role="{rng.choice(OTHER_ROLES)}"'))
         texts = [sentence("x") for _ in range(rng.randrange(1, 5))]
-        if tag in ("nav", "ul"):
+        if tag == "button":
+            inner = texts[0]
+        elif tag in ("nav", "ul"):
             inner = "".join(f'<li><a href="#">{t}</a></li>' for t in texts)
             inner = f"<ul>{inner}</ul>" if tag == "nav" else inner
         else:
-            inner = "".join(rng.choice((f"<p>{t}</p>", f"<div>{t}</div>", f"<h3>{t}</h3>")) for t in texts)
+            inner = "".join(rng.choice((f"<p>{t}</p>", f"<div>{t}</div>", f"<h2>{t}</h2>", f"<h3>{t}</h3>")) for t in texts)
         return f"<{tag}{named}>{inner}</{tag}>"
 
     def main() -> str:
         parts = [f"<h1>{sentence('m')}</h1>"] if rng.random() < 0.8 else []
         for _ in range(rng.randrange(1, 9)):
-            form = rng.choice(("<p>{}</p>",) * 6 + ("<h2>{}</h2>", "<blockquote>{}</blockquote>", "<ul><li>{}</li></ul>", "<pre>{}</pre>"))
+            form = rng.choice(("<p>{}</p>",) * 6 + ("<h2>{}</h2>", "<blockquote>{}</blockquote>", "<ul><li>{}</li></ul>", "<pre>{}</pre>", "<div>{}</div>", "{}"))
             parts.append(form.format(sentence("m")))
             if rng.random() < 0.08:
-                parts.append(other())
+                parts.append(other(inside=True))
         tag = rng.choice(("article", "article", "main", "div", "section", ""))
+        if tag in ("article", "main") and rng.random() < 0.3:
+            parts[0] = f"<header>{parts[0]}</header>"
         name = f' class="{rng.choice(MAIN_NAMES)}"' if tag in ("div", "section") or rng.random() < 0.3 else ""
         return f"<{tag}{name}>{''.join(parts)}</{tag}>" if tag else "".join(parts)
 
