@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.operators.spatial import usable_geocode
+from roadlens.operators.spatial import distance_m, earth_axes, usable_geocode
 
-EARTH_RADIUS_M = 6_371_000.0
 NEARBY_M = 500
 FOLLOWING_MINUTES = 120
 
@@ -39,12 +38,6 @@ def current_collisions(incidents: DataFrame) -> DataFrame:
     )
 
 
-def _distance_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Great-circle distance of two points in radians, by the haversine formula."""
-    h = F.pow(F.sin((lat2 - lat1) / 2), 2) + F.cos(lat1) * F.cos(lat2) * F.pow(F.sin((lon2 - lon1) / 2), 2)
-    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
-
-
 def secondary_collisions(
     incidents: DataFrame, metres: int = NEARBY_M, minutes: int = FOLLOWING_MINUTES
 ) -> DataFrame:
@@ -56,11 +49,7 @@ def secondary_collisions(
     """
     cube, slot = 4.0 * metres, 2 * minutes
     lat, lon = F.col("lat"), F.col("lon")
-    axes = {
-        "x": EARTH_RADIUS_M * F.cos(lat) * F.cos(lon),
-        "y": EARTH_RADIUS_M * F.cos(lat) * F.sin(lon),
-        "z": EARTH_RADIUS_M * F.sin(lat),
-    }
+    axes = earth_axes(lat, lon)
     found = current_collisions(incidents)
     later = found.select(
         "*",
@@ -75,7 +64,7 @@ def secondary_collisions(
     for part in (*axes, "slot"):
         earlier = earlier.withColumn(part, F.explode(part))
     gap = F.col("minute") - F.col("earlier_minute")
-    near = _distance_m(F.col("earlier_lat"), F.col("earlier_lon"), lat, lon) <= metres
+    near = distance_m(F.col("earlier_lat"), F.col("earlier_lon"), lat, lon) <= metres
     return (
         later.join(earlier, [*axes, "slot"])
         .where((F.col("dr_number") != F.col("earlier_dr_number")) & gap.between(1, minutes) & near)

@@ -18,12 +18,15 @@ from roadlens.plans import (
     bursts,
     cube,
     delays,
+    drift,
     flow,
     followups,
     hours,
     incremental,
     jobs,
     locations,
+    merging,
+    posts,
     profiles,
     publications,
     quality,
@@ -414,3 +417,17 @@ def delay_trend_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_code_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return associations.frequent_sets(incidents(spark, data_dir))
+
+
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drift.feed_drift(incidents(spark, data_dir))
+
+
+def response_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return posts.response_posts(incidents(spark, data_dir), tables.district_directory(spark, data_dir))
+
+
+def merge_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current reports of the live feed and the CSV exports together."""
+    raw, lines = tables.collision_reports(spark, data_dir), tables.feed_lines(spark, data_dir)
+    return merging.merge_exports(raw, lines, run_dir(spark, "merge-exports"))

@@ -154,10 +154,10 @@ def typed_columns(field_of) -> dict[str, Column]:
     return out
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, *keep: str) -> DataFrame:
     """Every data line, parsed once: the report columns, or ``line`` and the ``reason`` why not.
 
-    Has ``file_name`` and ``line_no`` too. Of header names that repeat in a file, the first counts.
+    Has ``file_name``, ``line_no`` and the columns ``keep`` of ``lines`` too. Of header names that repeat in a file, the first counts.
     """
     kind = F.col("kind")
     classified = classify_lines(lines).where(kind.isin("candidate", "malformed"))
@@ -176,7 +176,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     reason = F.when(kind == "malformed", "malformed").when(unreadable, "unreadable")
     bad_line = F.when(F.col("reason").isNotNull(), F.col("line"))
-    return evaluate_once(typed, reason=reason).select(*OUTPUT_COLUMNS, bad_line.alias("line"), "reason")
+    return evaluate_once(typed, reason=reason).select(*OUTPUT_COLUMNS, *keep, bad_line.alias("line"), "reason")
 
 
 def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:

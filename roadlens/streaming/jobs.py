@@ -19,6 +19,7 @@ from roadlens.functions.text import clean_text
 from roadlens.operators.cleaning import drop_empty_rows
 from roadlens.operators.frequency import busiest_first, total_of, with_percentage
 from roadlens.operators.versions import VERSION_COLUMNS, latest_versions, preference, version_rows
+from roadlens.plans import silences
 from roadlens.schema import PROCESSED, RAW_COLUMNS
 from roadlens.sources import feed, versioned
 from roadlens.streaming import changelog
@@ -279,3 +280,33 @@ def read_watermarked_hourly_counts(spark: SparkSession, table: str) -> DataFrame
     return spark.read.schema(schema).parquet(table).orderBy("window_start")
 
 
+def start_silent_areas(
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Find areas that send no report for much longer than usual; files land in order of arrival.
+
+    Each batch continues from the areas' last arrivals in the change log of the batches before it,
+    so a batch that runs again after a failure gives the same rows.
+    """
+    write = changelog.write_changes(table)
+
+    def find(batch: DataFrame, batch_id: int) -> None:
+        before = _silence_log(batch.sparkSession, table).where(F.col("_epoch") < batch_id).drop("_epoch")
+        write(silences.find_silences(batch, silences.last_arrivals(before)), batch_id)
+
+    writer = report_stream(spark, landing, files_per_batch).writeStream.foreachBatch(find)
+    return _start(spark, writer, trigger, checkpoint)
+
+
+def _silence_log(spark: SparkSession, table: str) -> DataFrame:
+    return changelog.read_changes(spark, table, spark.createDataFrame([], silences.SILENCE_SCHEMA).schema)
+
+
+def read_silent_areas(spark: SparkSession, table: str) -> DataFrame:
+    """All silences so far, those that still last included."""
+    return silences.silent_areas(_silence_log(spark, table).drop("_epoch"))
