@@ -95,6 +95,17 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_rule_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each rule of the current policy: documents that fail it, and those that only it rejects.
+
+    The ledger is stored once; the effects come from its failure bits alone.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    entries = docs.select("doc_id", quality.quality_ledger(F.col("text")).alias("entry"))
+    ledger = stored(entries.select("doc_id", "entry.*"), f"{new_folder(spark, 'quality-ledger')}/ledger")
+    return quality.ablation(ledger, "v1")
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in each document: sure findings by kind, and all places."""
     docs = read_table(spark, data_dir, "documents")
