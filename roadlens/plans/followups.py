@@ -11,71 +11,96 @@ NEARBY_M = 500
 FOLLOWING_MINUTES = 120
 
 
-def current_collisions(incidents: DataFrame) -> DataFrame:
-    """Minute and place of each report's current version, where both are known.
+def placed_versions(incidents: DataFrame) -> DataFrame:
+    """Minute and place of every version of each report: dr_number, ingest_ts, minute, lat and lon.
 
-    Versions that arrived at the same time all count. ``minute`` counts from 1970.
+    ``minute`` counts from 1970. All three are null where one of them is unknown.
     """
-    newest_first = Window.partitionBy("dr_number").orderBy(F.col("ingest_ts").desc_nulls_last())
-    versions = (
-        incidents.where(F.col("dr_number").isNotNull())
-        .select("dr_number", "ingest_ts", "occurred_date", "time_occurred", "latitude", "longitude")
-        .distinct()
-    )
     clock = F.col("time_occurred")
+    known = (
+        F.col("occurred_date").isNotNull()
+        & clock.between(0, 2359)
+        & (clock % 100 <= 59)
+        & usable_geocode(F.col("latitude"), F.col("longitude"))
+    )
+    minute = F.unix_date("occurred_date").cast("long") * 1440 + F.floor(clock / 100) * 60 + clock % 100
     return (
-        versions.withColumn("_rank", F.rank().over(newest_first))
-        .where(F.col("_rank") == 1)
-        .where(F.col("occurred_date").isNotNull() & clock.between(0, 2359) & (clock % 100 <= 59))
-        .where(usable_geocode(F.col("latitude"), F.col("longitude")))
+        incidents.where(F.col("dr_number").isNotNull())
         .select(
             "dr_number",
-            (F.unix_date("occurred_date").cast("long") * 1440 + F.floor(clock / 100) * 60 + clock % 100).alias("minute"),
-            F.radians("latitude").alias("lat"),
-            F.radians("longitude").alias("lon"),
+            "ingest_ts",
+            F.when(known, minute).alias("minute"),
+            F.when(known, F.radians("latitude")).alias("lat"),
+            F.when(known, F.radians("longitude")).alias("lon"),
         )
         .distinct()
     )
 
 
-def secondary_collisions(
-    incidents: DataFrame, metres: int = NEARBY_M, minutes: int = FOLLOWING_MINUTES
+def current_collisions(incidents: DataFrame) -> DataFrame:
+    """Minute and place of each report's current version, where both are known.
+
+    Versions that arrived at the same time all count.
+    """
+    newest_first = Window.partitionBy("dr_number").orderBy(F.col("ingest_ts").desc_nulls_last())
+    return (
+        placed_versions(incidents)
+        .withColumn("_rank", F.rank().over(newest_first))
+        .where((F.col("_rank") == 1) & F.col("minute").isNotNull())
+        .select("dr_number", "minute", "lat", "lon")
+    )
+
+
+def following_pairs(
+    later: DataFrame, earlier: DataFrame, metres: int = NEARBY_M, minutes: int = FOLLOWING_MINUTES
 ) -> DataFrame:
-    """Reports that follow others within ``minutes`` and ``metres``, with how many and how soon.
+    """Each row of ``later`` with each row of ``earlier`` that it follows.
 
-    Space (as cubes around the earth's centre, so no longitude is special) and time are
+    Columns of ``earlier`` get the prefix ``earlier_``; ``gap`` is the time between the two in
+    minutes. Space (as cubes around the earth's centre, so no longitude is special) and time are
     cut into cells. A collision lies in one cell and is looked for from every cell that
     its reach touches, so an equi-join on cells finds each pair once.
     """
     cube, slot = 4.0 * metres, 2 * minutes
     lat, lon = F.col("lat"), F.col("lon")
     axes = earth_axes(lat, lon)
-    found = current_collisions(incidents)
-    later = found.select(
+    placed = later.select(
         "*",
         *[F.floor(place / cube).alias(axis) for axis, place in axes.items()],
         F.floor(F.col("minute") / slot).alias("slot"),
     )
-    earlier = found.select(*[F.col(name).alias(f"earlier_{name}") for name in found.columns], *[
+    reaching = earlier.select(*[F.col(name).alias(f"earlier_{name}") for name in earlier.columns], *[
         # One metre more than the reach, for rounding.
         F.sequence(F.floor((place - metres - 1) / cube), F.floor((place + metres + 1) / cube)).alias(axis)
         for axis, place in axes.items()
     ], F.sequence(F.floor((F.col("minute") + 1) / slot), F.floor((F.col("minute") + minutes) / slot)).alias("slot"))
     for part in (*axes, "slot"):
-        earlier = earlier.withColumn(part, F.explode(part))
-    gap = F.col("minute") - F.col("earlier_minute")
+        reaching = reaching.withColumn(part, F.explode(part))
     near = distance_m(F.col("earlier_lat"), F.col("earlier_lon"), lat, lon) <= metres
     return (
-        later.join(earlier, [*axes, "slot"])
-        .where((F.col("dr_number") != F.col("earlier_dr_number")) & gap.between(1, minutes) & near)
-        .groupBy("dr_number")
-        .agg(
-            F.count_distinct("earlier_dr_number").alias("earlier_reports"),
-            F.min(gap).cast("int").alias("minutes_after"),
-        )
+        placed.join(reaching, [*axes, "slot"])
+        .withColumn("gap", F.col("minute") - F.col("earlier_minute"))
+        .where((F.col("dr_number") != F.col("earlier_dr_number")) & F.col("gap").between(1, minutes) & near)
+        .drop(*axes, "slot")
     )
 
 
+def count_followed(pairs: DataFrame) -> DataFrame:
+    """How many reports each one follows, and how soon it followed the last of them."""
+    return pairs.groupBy("dr_number").agg(
+        F.count_distinct("earlier_dr_number").alias("earlier_reports"),
+        F.min("gap").cast("int").alias("minutes_after"),
+    )
+
+
+def secondary_collisions(
+    incidents: DataFrame, metres: int = NEARBY_M, minutes: int = FOLLOWING_MINUTES
+) -> DataFrame:
+    """Reports that follow others within ``minutes`` and ``metres``, with how many and how soon."""
+    found = current_collisions(incidents)
+    return count_followed(following_pairs(found, found, metres, minutes))
+
+
 # DuckDB SQL for the following collisions, comparing all pairs of a two-hour range.
 SECONDARY_COLLISIONS_SQL = """
 SELECT * FROM (

@@ -22,7 +22,7 @@ from roadlens.operators.versions import VERSION_COLUMNS, latest_versions, prefer
 from roadlens.plans import silences
 from roadlens.schema import PROCESSED, RAW_COLUMNS
 from roadlens.sources import feed, versioned
-from roadlens.streaming import changelog
+from roadlens.streaming import changelog, followups
 from roadlens.streaming.sources import (
     feed_line_stream,
     processed_stream,
@@ -310,3 +310,24 @@ def _silence_log(spark: SparkSession, table: str) -> DataFrame:
 def read_silent_areas(spark: SparkSession, table: str) -> DataFrame:
     """All silences so far, those that still last included."""
     return silences.silent_areas(_silence_log(spark, table).drop("_epoch"))
+
+
+def start_secondary_collisions(
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Find collisions that follow another one nearby; late and re-filed reports correct the matches."""
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        followups.update_matches(batch, batch_id, table)
+
+    writer = report_stream(spark, landing, files_per_batch).writeStream.foreachBatch(update)
+    return _start(spark, writer, trigger, checkpoint)
+
+
+def read_secondary_collisions(spark: SparkSession, table: str) -> DataFrame:
+    return followups.read_matches(spark, table)

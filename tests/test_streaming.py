@@ -3,12 +3,15 @@
 import datetime as dt
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from roadlens.plans import hours
+from roadlens.plans import followups, hours
 from roadlens.plans.incidents import clean_incidents
 from roadlens.plans.incremental import UPSERT_LATEST_VERSIONS_SQL
+from roadlens.schema import COLLISION_REPORTS
 from roadlens.sources import feed, tables
+from roadlens.streaming import followups as live_followups
 from roadlens.streaming import jobs
 from tests.oracle import assert_matches
 
@@ -60,8 +63,6 @@ def test_stream_ingest_equals_batch_cleaning(spark, small_dir, scratch):
 
 
 def test_stream_ingest_drops_copy_in_later_batch(spark, small_dir, scratch):
-    from roadlens.schema import COLLISION_REPORTS
-
     # Made-up report and an exact copy of it landing in a later file.
     t = dt.datetime(2020, 1, 1, 12, 0, 0)
     row = (1, "01/02/2020", "01/01/2020", 1730, 7, "X", 701, 1, "D", None, 30, "M", "W", 101,
@@ -166,3 +167,52 @@ def test_reports_a_microsecond_apart_both_stay(spark, small_dir, scratch):
     micros[0].union(micros[1]).union(micros[2]).coalesce(1).write.parquet(f"{scratch}/landing/one")
     jobs.start_ingest(spark, f"{scratch}/landing/*", f"{scratch}/table", f"{scratch}/ckpt").awaitTermination()
     assert jobs.read_ingested(spark, f"{scratch}/table").count() == 2
+
+
+def _followers_live(spark, scratch, batches):
+    """Run each batch as a restart of the live job; the matches after each one."""
+    seen = []
+    for i, batch in enumerate(batches):
+        batch.coalesce(1).write.parquet(f"{scratch}/landing/{i:04d}")
+        query = jobs.start_secondary_collisions(spark, f"{scratch}/landing/*", f"{scratch}/table", f"{scratch}/ckpt")
+        query.awaitTermination()
+        seen.append(sorted(tuple(r) for r in jobs.read_secondary_collisions(spark, f"{scratch}/table").collect()))
+    return seen
+
+
+@pytest.mark.parametrize("where", ["small_dir", "odd_dir"])
+def test_live_followers_equal_the_batch_report_in_any_order_of_arrival(spark, request, scratch, where):
+    raw = tables.collision_reports(spark, request.getfixturevalue(where))
+    part = F.pmod(F.xxhash64("dr_number", "ingest_ts", "address"), F.lit(3))
+    seen = _followers_live(spark, scratch, [raw.where(part == i) for i in range(3)])
+    want = followups.secondary_collisions(clean_incidents(raw)).collect()
+    assert seen[-1] == sorted(tuple(r) for r in want)
+
+
+def test_live_followers_are_corrected_by_refiled_reports(spark, scratch):
+    # Made-up reports around midnight at the turn of a year.
+    def report(number, day, time, arrived, lat=34.0):
+        values = {"dr_number": number, "date_occurred": day, "time_occurred": time, "latitude": lat,
+                  "longitude": -118.0, "ingest_ts": dt.datetime(2024, 1, 2, arrived)}
+        return tuple(values.get(name) for name in COLLISION_REPORTS.fieldNames())
+
+    follower = report(2, "01/01/2024", 30, 1)
+    batches = [
+        [follower],
+        [report(1, "12/31/2023", 2330, 2), follower],  # the earlier collision arrives late, with a copy
+        [report(3, "01/01/2024", 10, 3)],
+        [report(1, "12/31/2023", 2330, 4, lat=35.0)],  # moved away
+        [report(3, "01/01/2024", 10, 2, lat=36.0)],  # an old version changes nothing
+        [report(2, "", 30, 5)],  # its time is no longer known
+    ]
+    seen = _followers_live(spark, scratch, [spark.createDataFrame(rows, COLLISION_REPORTS) for rows in batches])
+    assert seen == [[], [(2, 1, 60)], [(2, 2, 20), (3, 1, 40)], [(2, 1, 20)], [(2, 1, 20)], []]
+
+
+def test_live_followers_do_not_change_when_a_batch_runs_again(spark, small_dir, scratch):
+    raw = tables.collision_reports(spark, small_dir)
+    table = f"{scratch}/table"
+    for batch_id in (0, 0, 1, 1):
+        live_followups.update_matches(raw.where(F.col("dr_number") % 2 == batch_id), batch_id, table)
+    want = followups.secondary_collisions(clean_incidents(raw)).collect()
+    assert sorted(map(tuple, live_followups.read_matches(spark, table).collect())) == sorted(map(tuple, want))
