@@ -55,6 +55,13 @@ def drop_exact_copies(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def row_digest(df: DataFrame) -> Column:
+    """A digest of all columns, equal for exact copies only."""
+    # 0.0 and -0.0 are the same value. By default JSON shows only milliseconds.
+    values = F.struct(*[F.col(c) + F.lit(0.0) if t == "double" else F.col(c) for c, t in df.dtypes])
+    return F.sha2(F.to_json(values, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}), 256)
+
+
 def string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 

@@ -34,6 +34,7 @@ from roadlens.plans import (
     selections,
     trends,
     yearbook,
+    yearly,
 )
 from roadlens.plans.incidents import clean_incidents as _clean_incidents
 from roadlens.session import run_dir
@@ -431,3 +432,13 @@ def merge_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current reports of the live feed and the CSV exports together."""
     raw, lines = tables.collision_reports(spark, data_dir), tables.feed_lines(spark, data_dir)
     return merging.merge_exports(raw, lines, run_dir(spark, "merge-exports"))
+
+
+def processed_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the processed table by year, add the reports since 2025, and show which years that replaced."""
+    table = f"{run_dir(spark, 'processed-by-year')}/incidents"
+    raw = tables.collision_reports(spark, data_dir)
+    later = F.coalesce(F.col("ingest_ts") >= F.lit("2025-01-01").cast("timestamp_ntz"), F.lit(False))
+    yearly.add_reports(raw.where(~later), table)
+    added = yearly.add_reports(raw.where(later), table)
+    return yearly.load_summary(yearly.read_by_year(spark, table), added)

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from roadlens.operators.cleaning import drop_empty_rows, normalize_text
+from roadlens.operators.cleaning import drop_empty_rows, normalize_text, row_digest
 from roadlens.operators.features import add_calendar_features
 from roadlens.schema import COLLISION_REPORTS, FEED_LINES, PROCESSED_COLUMNS, RAW_COLUMNS
 
@@ -31,10 +30,7 @@ def without_copies(reports: DataFrame) -> DataFrame:
 
     The de-duplication state never expires; it holds a digest of each row, not the row.
     """
-    values = F.struct(*[F.col(c) + F.lit(0.0) if t == "double" else F.col(c) for c, t in reports.dtypes])
-    # By default JSON shows only milliseconds.
-    as_text = F.to_json(values, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-    rows = drop_empty_rows(reports).withColumn("_row", F.sha2(as_text, 256))
+    rows = drop_empty_rows(reports).withColumn("_row", row_digest(reports))
     return rows.dropDuplicates(["_row"]).drop("_row")
 
 
