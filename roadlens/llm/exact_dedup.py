@@ -2,10 +2,10 @@
 
 A stream of document fingerprints feeds a keyed state kept in RocksDB on the
 executors' disks and in the checkpoint folder. The state never expires: for each
-text digest it retains the identifier of the row that stays, where that row's text
-can be read again, and the number of rows seen. Wherever a digest is hit more than
-once, the full texts are compared, so two texts that merely share a digest are never
-merged.
+text digest it retains the identifier of the row that stays, its locator (the file and
+the place in it where the row can be read again), and the number of rows seen. Wherever
+a digest is hit more than once, the rows are read again by their locators and their full
+texts are compared, so two texts that merely share a digest are never merged.
 
 Texts are equal when identical, character by character. A null
 text counts as empty; all empty texts are copies of each other. Among copies the row
@@ -15,17 +15,18 @@ as well, one stays).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm.expressions import text_or_empty
-from roadlens.llm.storage import new_folder, stored, stored_with_key
+from roadlens.llm.storage import new_folder, place_in_file, stored
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-#: Digests are first looked up in a bitmap of this many bits (2 MB), which is broadcast.
+#: Locators are first looked up in a bitmap of this many bits (2 MB), which is broadcast.
 FILTER_BITS = 1 << 24
 _BITS_PER_ROW = 8 * 4096
 
@@ -55,7 +56,7 @@ def update_state(spark: SparkSession, arrivals: str, state: str) -> None:
         session.readStream.schema(session.read.parquet(arrivals).schema)
         .parquet(arrivals)
         .groupBy("digest")
-        .agg(F.max(F.struct("id", "row", "locator")).alias("keeper"), F.count("*").alias("group_size"))
+        .agg(F.max(F.struct("id", "locator")).alias("keeper"), F.count("*").alias("group_size"))
         .writeStream.format("noop")
         .outputMode("update")
         .option("checkpointLocation", state)
@@ -66,24 +67,23 @@ def update_state(spark: SparkSession, arrivals: str, state: str) -> None:
 
 
 def read_state(spark: SparkSession, state: str) -> DataFrame:
-    """The retained entries: digest, keep_id, keep_row, keep_locator and group_size."""
+    """The retained entries: digest, keep_id, keep_locator and group_size."""
     keeper = F.col("value.max")
     return spark.read.format("statestore").load(state).select(
         F.col("key.digest").alias("digest"),
         keeper["id"].alias("keep_id"),
-        keeper["row"].alias("keep_row"),
         keeper["locator"].alias("keep_locator"),
         F.col("value.count").alias("group_size"),
     )
 
 
-def _with_hit_digest(texts: DataFrame, hits: DataFrame) -> DataFrame:
-    """Rows of ``texts`` whose digest is probably in ``hits``, found without a shuffle.
+def _read_again(texts: DataFrame, hits: DataFrame) -> DataFrame:
+    """The rows of ``texts`` at the locators in ``hits``, found without a shuffle.
 
     The broadcast bitmap has at most ``FILTER_BITS`` bits however many hits there
     are; a wrongly passed row costs time and changes no result.
     """
-    slot = F.pmod(F.xxhash64("digest"), F.lit(FILTER_BITS))
+    slot = F.pmod(F.xxhash64("locator"), F.lit(FILTER_BITS))
     bitmap = (
         hits.select((slot + 1).alias("slot"))
         .groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
@@ -99,82 +99,75 @@ def _with_hit_digest(texts: DataFrame, hits: DataFrame) -> DataFrame:
     )
 
 
-def _classes(texts: DataFrame) -> DataFrame:
-    """One row per different text: its digest, the row that stays and the number of rows."""
-    return texts.groupBy("digest", "text").agg(
-        F.max(F.struct("id", "row")).alias("keeper"), F.count("*").alias("group_size")
-    )
-
-
 def find_copies(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
     digest: Callable[[Column], Column] = sha256,
-    key_col: str | None = None,
+    locator: Column | None = None,
 ) -> DataFrame:
-    """For every row of ``docs``: id, row, digest, keep_id, group_size and kept.
+    """For every row of ``docs``: id, locator, digest, keep_id, group_size and kept.
 
-    ``row`` is the row's value of ``key_col``, a unique number, or a number made up here.
+    ``locator`` is a column of ``docs`` that tells rows apart and is the same on every
+    read, such as :func:`place_in_file` of a table. Without one, the texts are stored first.
     """
     spark = docs.sparkSession
     folder = new_folder(spark, "exact-dedup")
-    text = text_or_empty(F.col(text_col))
-    row = F.col(key_col) if key_col else F.monotonically_increasing_id()
-    arrivals = stored(
-        docs.select(
-            F.col(id_col).alias("id"),
-            digest(text).alias("digest"),
-            row.alias("row"),
-            F.input_file_name().alias("locator"),
-        ),
-        f"{folder}/arrivals",
-    ).drop("locator")
+    columns = [F.col(id_col).alias("id"), text_or_empty(F.col(text_col)).alias("text")]
+    if locator is None:
+        texts = stored(docs.select(*columns), f"{folder}/texts")
+        texts = texts.select("*", place_in_file(texts).alias("locator"))
+    else:
+        texts = docs.select(*columns, locator.alias("locator"))
+    arrivals = stored(texts.select("id", digest(F.col("text")).alias("digest"), "locator"), f"{folder}/arrivals")
     update_state(spark, f"{folder}/arrivals", f"{folder}/state")
-    hits = read_state(spark, f"{folder}/state").where("group_size > 1").drop("keep_locator")
+    hits = read_state(spark, f"{folder}/state").where("group_size > 1")
+    found = stored(
+        arrivals.join(hits, "digest", "left").select(
+            "id",
+            "locator",
+            "digest",
+            F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
+            F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+            F.coalesce(F.col("keep_locator") == F.col("locator"), F.lit(True)).alias("kept"),
+        ),
+        f"{folder}/found",
+    )
 
-    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), digest(text).alias("digest"), row.alias("row"))
-    compared = _classes(_with_hit_digest(texts.withColumn("row", F.lit(0)), hits))
+    compared = _read_again(texts, found.where("group_size > 1")).select(digest(F.col("text")).alias("digest"), "text")
     mixed = stored(
-        compared.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest"),
-        f"{folder}/mixed",
-    )
-    result = arrivals
-    if not mixed.isEmpty():
-        hits = hits.join(mixed, "digest", "left_anti")
-        result = arrivals.join(mixed, "digest", "left_anti")
-    result = result.join(hits, "digest", "left").select(
-        "id",
-        "row",
-        "digest",
-        F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        F.coalesce(F.col("keep_row") == F.col("row"), F.lit(True)).alias("kept"),
+        compared.distinct().groupBy("digest").count().where("count > 1").select("digest"), f"{folder}/mixed"
     )
     if mixed.isEmpty():
-        return result
-    return result.unionByName(_resolve_by_text(texts, mixed, f"{folder}/resolved"))
+        return found
+    shared = texts.withColumn("digest", digest(F.col("text"))).join(mixed, "digest", "left_semi")
+    return found.join(mixed, "digest", "left_anti").unionByName(_resolve_by_text(shared, f"{folder}/resolved"))
 
 
-def _resolve_by_text(texts: DataFrame, mixed: DataFrame, folder: str) -> DataFrame:
+def _resolve_by_text(shared: DataFrame, folder: str) -> DataFrame:
     """The same result for rows whose digest several different texts share."""
-    rows = stored(texts.join(mixed, "digest", "left_semi"), folder)
-    return rows.join(_classes(rows), ["digest", "text"]).select(
+    rows = stored(shared, folder)
+    classes = rows.groupBy("digest", "text").agg(
+        F.max(F.struct("id", "locator")).alias("keeper"), F.count("*").alias("group_size")
+    )
+    return rows.join(classes, ["digest", "text"]).select(
         "id",
-        "row",
+        "locator",
         "digest",
         F.col("keeper.id").alias("keep_id"),
         "group_size",
-        (F.col("keeper.row") == F.col("row")).alias("kept"),
+        (F.col("keeper.locator") == F.col("locator")).alias("kept"),
     )
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each text, columns unchanged.
 
-    Identifiers may repeat or be null: rows are told apart by a key of their own.
+    Identifiers may repeat or be null: rows are told apart by their locators.
     """
-    rows, key = stored_with_key(docs, new_folder(docs.sparkSession, "drop-copies"))
-    found = find_copies(rows, id_col, text_col, key_col=key)
-    dropped = found.where(~F.col("kept")).select(F.col("row").alias(key))
-    return rows.join(dropped, key, "left_anti").select(docs.columns)
+    rows = stored(docs, f"{new_folder(docs.sparkSession, 'drop-copies')}/rows")
+    place = f"place_{uuid.uuid4().hex}"
+    rows = rows.withColumn(place, place_in_file(rows))
+    found = find_copies(rows, id_col, text_col, locator=F.col(place))
+    dropped = found.where(~F.col("kept")).select(F.col("locator").alias(place))
+    return rows.join(dropped, place, "left_anti").select(docs.columns)

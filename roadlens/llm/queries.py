@@ -26,7 +26,7 @@ from roadlens.llm import (
     sharding,
     simhash,
 )
-from roadlens.llm.storage import new_folder, stored
+from roadlens.llm.storage import new_folder, place_in_file, stored
 from roadlens.sources.tables import read_table
 
 #: Most text bytes in one shard.
@@ -39,7 +39,8 @@ def _vocabulary(name: str) -> str:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document the copy of its text that stays, and how many copies there are."""
-    found = exact_dedup.find_copies(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents")
+    found = exact_dedup.find_copies(docs, locator=place_in_file(docs))
     return found.select(
         F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.session import run_dir
@@ -32,3 +32,12 @@ def stored_with_key(df: DataFrame, folder: str) -> tuple[DataFrame, str]:
     """
     key = f"row_{uuid.uuid4().hex}"
     return stored(df.withColumn(key, F.monotonically_increasing_id()), folder), key
+
+
+def place_in_file(table: DataFrame) -> Column:
+    """The file and the row number in it at which each row of a Parquet table stands.
+
+    ``table`` must be the table as read, as a join or an explode would repeat places.
+    """
+    source = table.metadataColumn("_metadata")
+    return F.struct(source["file_path"].alias("file"), source["row_index"].alias("number"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roadlens.llm import exact_dedup, simhash
 from roadlens.llm.components import connected_components
-from roadlens.llm.storage import new_folder
+from roadlens.llm.storage import new_folder, place_in_file
 
 
 def copies_by_brute_force(rows):
@@ -30,13 +30,27 @@ def test_exact_copies_match_brute_force_even_when_digests_collide(spark, digest_
 
 def test_state_continues_with_new_arrivals(spark):
     folder = new_folder(spark, "state-test")
-    schema = "id long, digest string, row long, locator string"
+    schema = "id long, digest string, locator struct<file: string, number: long>"
     for ids in ([1, 2], [5, 3]):
-        rows = [(n, "same", n, "file") for n in ids]
+        rows = [(n, "same", ("file", 10 * n)) for n in ids]
         spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{folder}/arrivals")
         exact_dedup.update_state(spark, f"{folder}/arrivals", f"{folder}/state")
     (entry,) = exact_dedup.read_state(spark, f"{folder}/state").collect()
-    assert (entry["keep_id"], entry["group_size"]) == (5, 4)
+    assert (entry["keep_id"], entry["keep_locator"], entry["group_size"]) == (5, ("file", 50), 4)
+
+
+def test_hits_are_read_again_by_their_locators(spark):
+    folder = new_folder(spark, "locator-test")
+    texts = [f"text {n % 70}" for n in range(100)]
+    spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(5).write.parquet(folder)
+    table = spark.read.parquet(folder)
+    found = exact_dedup.find_copies(table, "id", locator=place_in_file(table))
+    located = table.select("text", place_in_file(table).alias("locator"))
+    assert {(r["id"], r["text"]) for r in found.join(located, "locator").collect()} == set(enumerate(texts))
+    hits = found.where("group_size > 1").select("locator")
+    assert sorted(r["text"] for r in exact_dedup._read_again(located, hits).collect()) == sorted(
+        text for text in texts if texts.count(text) > 1
+    )
 
 
 def test_dropping_copies_keeps_columns_and_odd_rows(odd_docs):
@@ -44,6 +58,8 @@ def test_dropping_copies_keeps_columns_and_odd_rows(odd_docs):
     assert kept.columns == odd_docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3, 4, 5, 6, 7, 8]
     assert exact_dedup.drop_copies(odd_docs.limit(0)).count() == 0
+    clashing = odd_docs.withColumnsRenamed({"source": "_metadata", "row": "locator"})
+    assert exact_dedup.drop_copies(clashing).count() == kept.count()
 
 
 def test_repeated_rows_leave_one_in_their_group(spark):
