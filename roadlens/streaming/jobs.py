@@ -34,6 +34,8 @@ AVAILABLE_NOW = {"availableNow": True}
 # How far behind the newest occurrence time a report may arrive and still count.
 LATENESS = "30 days"
 
+# What the daily counts are kept by.
+DAILY_KEYS = ["occurred_date", "area_name"]
 
 # Settings of streaming queries. Inferring constraints through the streaming
 # de-duplication and the wide cleaning projections grows combinatorially, so
@@ -106,17 +108,17 @@ def start_daily_area_counts(
     rows = processed_stream(report_stream(spark, landing, files_per_batch))
     counts = (
         rows.where(F.col("occurred_date").isNotNull() & F.col("area_name").isNotNull())
-        .groupBy("occurred_date", "area_name")
+        .groupBy(*DAILY_KEYS)
         .agg(F.count(F.lit(1)).alias("incident_count"))
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(changelog.write_changes(table))
+    writer = counts.writeStream.outputMode("update").foreachBatch(changelog.write_changes(table, DAILY_KEYS))
     return _start(spark, writer, trigger, checkpoint)
 
 
 def read_daily_area_counts(spark: SparkSession, table: str) -> DataFrame:
     schema = "occurred_date date, area_name string, incident_count bigint"
     changes = changelog.read_changes(spark, table, spark.createDataFrame([], schema).schema)
-    return changelog.current(changes, ["occurred_date", "area_name"])
+    return changelog.current(changes, DAILY_KEYS)
 
 
 def start_hourly_distribution(
@@ -132,7 +134,7 @@ def start_hourly_distribution(
     counts = rows.groupBy("hour").agg(
         F.count(F.lit(1)).alias("incident_count"), F.count("hour").alias("timed_count")
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(changelog.write_changes(table))
+    writer = counts.writeStream.outputMode("update").foreachBatch(changelog.write_changes(table, ["hour"]))
     return _start(spark, writer, trigger, checkpoint)
 
 
@@ -165,7 +167,7 @@ def start_latest_versions(
     value = F.struct(*[F.col(c) for c in VERSION_COLUMNS[1:]])
     current = versions.groupBy("dr_number").agg(F.min_by(value, preference()).alias("_v"))
     flat = current.select("dr_number", "_v.*")
-    writer = flat.writeStream.outputMode("update").foreachBatch(changelog.write_changes(table))
+    writer = flat.writeStream.outputMode("update").foreachBatch(changelog.write_changes(table, ["dr_number"]))
     return _start(spark, writer, trigger, checkpoint)
 
 
