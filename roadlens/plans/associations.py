@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.text import UNICODE_SPACE_CLASS
+from roadlens.session import run_dir
 
 #: A set counts if it has this many incidents, and this share of all of them.
 MIN_INCIDENTS = 5
@@ -20,31 +21,45 @@ def incident_items() -> Column:
     return F.array_distinct(F.array_compact(F.concat(F.array(*single), named)))
 
 
+def _items_after(items: str, place: str) -> Column:
+    """The items of a list after the one at ``place``, counted from 0."""
+    return F.slice(items, F.col(place) + 2, F.size(items))
+
+
 def frequent_sets(incidents: DataFrame, min_incidents: int = MIN_INCIDENTS, min_share: float = MIN_SHARE) -> DataFrame:
     """Frequent pairs and triples of items: item_1, item_2, item_3, incident_count, lift.
 
     Sets grow step by step: only frequent items form pairs, and only pairs that are frequent
     form triples, as no set is more frequent than its parts. ``item_3`` is null for a pair.
+
+    An incident's sets are formed from its own list, so incidents are never joined with each
+    other. Only frequent items and pairs are sent to every task; ``min_share`` bounds their number,
+    however many incidents there are.
     """
-    lists = incidents.select(F.monotonically_increasing_id().alias("incident"), incident_items().alias("items")).checkpoint()
+    spark = incidents.sparkSession
+    folder = f"{run_dir(spark, 'code-sets')}/items"
+    incidents.select(F.sort_array(incident_items()).alias("items")).write.parquet(folder)
+    lists = spark.read.parquet(folder)
     n = lists.count()
     enough = F.col("incident_count") >= max(min_incidents, min_share * n)
 
     def frequent(sets: DataFrame, *columns: str) -> DataFrame:
-        return sets.groupBy(*columns).agg(F.count("*").alias("incident_count")).where(enough)
+        return sets.groupBy(*columns).agg(F.count("*").alias("incident_count")).where(enough).checkpoint()
+
+    def only(sets: DataFrame, known: DataFrame, *columns: str) -> DataFrame:
+        return sets.join(F.broadcast(known.toDF(*columns)), [*columns], "left_semi")
 
-    single = lists.select("incident", F.explode("items").alias("item"))
-    items = frequent(single, "item").checkpoint()
-    usual = single.join(items.select("item"), "item", "left_semi")
-    pairs = usual.toDF("item_1", "incident").join(usual.toDF("item_2", "incident"), "incident").where("item_1 < item_2")
-    frequent_pairs = frequent(pairs, "item_1", "item_2").checkpoint()
+    items = frequent(lists.select(F.explode("items").alias("item")), "item")
+    usual = items.select("item")
+    first = only(lists.select("items", F.posexplode("items").alias("place", "item_1")), usual, "item_1")
+    later = first.select("item_1", _items_after("items", "place").alias("later"))
+    pairs = only(later.select("*", F.posexplode("later").alias("place", "item_2")), usual, "item_2")
+    frequent_pairs = frequent(pairs, "item_1", "item_2")
     known = frequent_pairs.select("item_1", "item_2")
-    left = pairs.join(known, ["item_1", "item_2"], "left_semi")
-    triples = (
-        left.join(left.withColumnRenamed("item_2", "item_3"), ["incident", "item_1"])
-        .where("item_2 < item_3")
-        .join(known.toDF("item_2", "item_3"), ["item_2", "item_3"], "left_semi")
+    triples = only(pairs, known, "item_1", "item_2").select(
+        "item_1", "item_2", F.explode(_items_after("later", "place")).alias("item_3")
     )
+    triples = only(only(triples, known, "item_2", "item_3"), known, "item_1", "item_3")
     columns = ["item_1", "item_2", "item_3"]
     found = frequent_pairs.withColumn("item_3", F.lit(None).cast("string")).unionByName(frequent(triples, *columns))
     for column in columns:

@@ -98,3 +98,13 @@ def test_frequent_sets_equal_counting_all_sets(spark, request, where, least):
             expected[(*found, None)[:3]] = n, pytest.approx(n / len(rows) / chance)
     result = {tuple(r)[:3]: (r["incident_count"], r["lift"]) for r in associations.frequent_sets(incidents, least).collect()}
     assert result == expected and expected
+
+
+def test_incidents_are_not_joined_with_each_other_to_count_sets(spark, capsys):
+    # Reports made up for the test.
+    rows = [(510, 101, "3004 3008 3030")] * 6
+    incidents = spark.createDataFrame(rows, "crime_code int, premise_code int, mo_codes string")
+    found = associations.frequent_sets(incidents)
+    assert found.where("item_3 IS NULL").count() == 10 and found.where("item_3 IS NOT NULL").count() == 10
+    found.explain()
+    assert "Generate" not in capsys.readouterr().out
