@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from roadlens.functions.text import clean_text
 from roadlens.operators.cleaning import drop_empty_rows, normalize_text, row_digest, string_columns
@@ -26,7 +26,7 @@ from roadlens.sources import versioned
 LOAD_PREFIX = "load="
 
 # The digest of the raw row finds copies that arrive with a later load.
-STORED = StructType([*PROCESSED.fields, StructField("row_digest", StringType())])
+STORED = StructType([*PROCESSED.fields, StructField("row_digest", BinaryType())])
 
 
 def _year_folders(spark: SparkSession, table: str) -> list[str]:
@@ -71,7 +71,7 @@ def add_reports(raw: DataFrame, table: str) -> DataFrame:
     spark, table = raw.sparkSession, table.rstrip("/")
     dated = drop_empty_rows(raw).withColumn("_date_text", clean_text(F.col("date_occurred")))
     fresh = (
-        add_calendar_features(dated.withColumn("row_digest", row_digest(raw)), date_col="_date_text")
+        add_calendar_features(dated.withColumn("row_digest", F.unhex(row_digest(raw))), date_col="_date_text")
         .dropDuplicates(["row_digest"])
         .transform(normalize_text, string_columns(raw))
         .select(*STORED.fieldNames())
@@ -84,13 +84,13 @@ def add_reports(raw: DataFrame, table: str) -> DataFrame:
     first, last = raw.agg(F.min("ingest_ts"), F.max("ingest_ts")).first()
     arrived = F.col("ingest_ts")
     same_period = before.where(arrived.isNull() | arrived.between(_timestamp(first), _timestamp(last)))
-    fresh.join(same_period.select("row_digest"), "row_digest", "left_anti").write.parquet(added_path)
+    fresh.join(same_period.select("row_digest"), "row_digest", "left_anti").write.option("compression", "zstd").parquet(added_path)
     added = spark.read.schema(STORED).parquet(added_path)
     years = [row[0] for row in added.select("year").distinct().collect()]
     if years:
         whole = before.where(_in_years(years)).unionByName(added)
         # One file for a small year, several for a large one.
-        whole.hint("rebalance", F.col("year")).write.partitionBy("year").parquet(f"{table}/{LOAD_PREFIX}{load}")
+        whole.hint("rebalance", F.col("year")).write.option("compression", "zstd").partitionBy("year").parquet(f"{table}/{LOAD_PREFIX}{load}")
     return added.select(*PROCESSED_COLUMNS)
 
 
