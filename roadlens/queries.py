@@ -37,17 +37,19 @@ from roadlens.plans import (
     yearly,
 )
 from roadlens.plans.incidents import clean_incidents as _clean_incidents
+from roadlens.plans.incidents import incidents_to_count
 from roadlens.session import run_dir
 from roadlens.sources import feed, tables, versioned
 
 
 def incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Processed incidents: raw reports after default cleaning, with calendar features."""
-    return _clean_incidents(tables.collision_reports(spark, data_dir))
+    """Processed incidents for reports, each of which uses a few of the columns."""
+    return incidents_to_count(tables.collision_reports(spark, data_dir))
 
 
 def clean_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return incidents(spark, data_dir)
+    """Processed incidents: raw reports after default cleaning, with calendar features."""
+    return _clean_incidents(tables.collision_reports(spark, data_dir))
 
 
 def hourly_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,7 +287,7 @@ def report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def processed_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the processed incidents as CSV files and read the export back."""
-    folder = jobs.export_csv(incidents(spark, data_dir), f"{run_dir(spark, 'csv-export')}/incidents")
+    folder = jobs.export_csv(clean_incidents(spark, data_dir), f"{run_dir(spark, 'csv-export')}/incidents")
     return jobs.read_exported_csv(spark, folder)
 
 
