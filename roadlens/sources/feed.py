@@ -135,19 +135,30 @@ def _coordinate(loc: Column, group: int) -> Column:
     return F.when(loc.rlike(_LOCATION), F.regexp_extract(loc, _LOCATION, group).try_cast("double"))
 
 
-def typed_columns(field_of) -> dict[str, Column]:
-    """Report columns from a function mapping a header name to its field value."""
+def header_values() -> Column:
+    """The fields of a line in the order of :data:`HEADER_COLUMNS`, with NULL for missing values.
+
+    One short expression for all fields: written out for each, they become a method too long
+    for the JVM to compile, and parsing slows down many times.
+    """
+    names = F.array(*[F.lit(header) for header in HEADER_COLUMNS])
+    places = F.transform(names, lambda name: F.array_position("header_fields", name).cast("int"))
+    return F.transform(F.transform(places, lambda place: F.get("fields", place - 1)), _null_token)
+
+
+def typed_columns(value_of) -> dict[str, Column]:
+    """Report columns from a function mapping a header name to its value."""
     out: dict[str, Column] = {}
     for header, column in HEADER_COLUMNS.items():
         if column is None:
             continue
-        v = _null_token(field_of(header))
+        v = value_of(header)
         if column in INTEGER_COLUMNS:
             out[column] = strip_unicode(v).try_cast(INTEGER_COLUMNS[column])
             out[f"_raw_{column}"] = v
         else:
             out[column] = v
-    loc = _null_token(field_of("Location"))
+    loc = value_of("Location")
     out["latitude"] = _coordinate(loc, 1)
     out["longitude"] = _coordinate(loc, 2)
     out["_raw_location"] = loc
@@ -162,11 +173,9 @@ def parse_lines(lines: DataFrame, *keep: str) -> DataFrame:
     kind = F.col("kind")
     classified = classify_lines(lines).where(kind.isin("candidate", "malformed"))
 
-    def field_of(header: str) -> Column:
-        place = F.array_position("header_fields", header).cast("int")
-        return F.when(kind == "candidate", F.get("fields", place - 1))
-
-    typed = evaluate_once(classified, **typed_columns(field_of))
+    valued = evaluate_once(classified, values=F.when(kind == "candidate", header_values()))
+    place_of = {header: i for i, header in enumerate(HEADER_COLUMNS)}
+    typed = evaluate_once(valued, **typed_columns(lambda header: F.get("values", F.lit(place_of[header]))))
     unreadable = F.lit(False)
     for column in INTEGER_COLUMNS:
         unreadable = unreadable | (F.col(f"_raw_{column}").isNotNull() & F.col(column).isNull())

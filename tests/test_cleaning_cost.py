@@ -9,6 +9,7 @@ from roadlens.functions.text import UNICODE_SPACES, clean_text
 from roadlens.plans.flow import flow_matrix
 from roadlens.plans.incidents import clean_incidents, incidents_to_count
 from roadlens.schema import COLLISION_REPORTS
+from roadlens.sources.feed import parse_lines
 
 
 def _plan(df):
@@ -47,3 +48,8 @@ def test_reports_remove_copies_without_moving_unused_columns(spark):
     assert found.count() == 4
     exchanges = [line for line in _plan(flow_matrix(found)).splitlines() if "Exchange" in line]
     assert exchanges and not any("address" in line for line in exchanges)
+
+
+def test_export_fields_are_looked_up_once(spark):
+    lines = spark.range(1).selectExpr("string(id) file_name", "id line_no", "string(id) line")
+    assert 0 < _plan(parse_lines(lines)).count("array_position(") <= 4
