@@ -52,16 +52,17 @@ def current_collisions(incidents: DataFrame) -> DataFrame:
 
 
 def following_pairs(
-    later: DataFrame, earlier: DataFrame, metres: int = NEARBY_M, minutes: int = FOLLOWING_MINUTES
+    later: DataFrame, earlier: DataFrame, metres: int = NEARBY_M, minutes: int = FOLLOWING_MINUTES, least: int = 1
 ) -> DataFrame:
     """Each row of ``later`` with each row of ``earlier`` that it follows.
 
     Columns of ``earlier`` get the prefix ``earlier_``; ``gap`` is the time between the two in
-    minutes. Space (as cubes around the earth's centre, so no longitude is special) and time are
+    minutes, from ``least`` (below 0 to find rows of ``later`` that come first too) to ``minutes``. Space (as cubes around the earth's centre, so no longitude is special) and time are
     cut into cells. A collision lies in one cell and is looked for from every cell that
-    its reach touches, so an equi-join on cells finds each pair once.
+    its reach touches, so an equi-join on cells finds each pair once. ``earlier`` is copied for
+    that and should be the smaller side.
     """
-    cube, slot = 4.0 * metres, 2 * minutes
+    cube, slot = 4.0 * metres, 2 * (minutes - least + 1)
     lat, lon = F.col("lat"), F.col("lon")
     axes = earth_axes(lat, lon)
     placed = later.select(
@@ -73,14 +74,14 @@ def following_pairs(
         # One metre more than the reach, for rounding.
         F.sequence(F.floor((place - metres - 1) / cube), F.floor((place + metres + 1) / cube)).alias(axis)
         for axis, place in axes.items()
-    ], F.sequence(F.floor((F.col("minute") + 1) / slot), F.floor((F.col("minute") + minutes) / slot)).alias("slot"))
+    ], F.sequence(F.floor((F.col("minute") + least) / slot), F.floor((F.col("minute") + minutes) / slot)).alias("slot"))
     for part in (*axes, "slot"):
         reaching = reaching.withColumn(part, F.explode(part))
     near = distance_m(F.col("earlier_lat"), F.col("earlier_lon"), lat, lon) <= metres
     return (
         placed.join(reaching, [*axes, "slot"])
         .withColumn("gap", F.col("minute") - F.col("earlier_minute"))
-        .where((F.col("dr_number") != F.col("earlier_dr_number")) & F.col("gap").between(1, minutes) & near)
+        .where((F.col("dr_number") != F.col("earlier_dr_number")) & F.col("gap").between(least, minutes) & near)
         .drop(*axes, "slot")
     )
 

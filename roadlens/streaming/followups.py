@@ -60,13 +60,21 @@ def changed_versions(arrived: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def changed_matches(moved: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Matches won (1) and lost (-1) when the current places change from ``before`` to ``after``."""
-    as_later = following_pairs(moved, after.drop("change"))
-    as_earlier = following_pairs(before.drop("change"), moved).withColumnRenamed("earlier_change", "change")
-    columns = ["dr_number", "earlier_dr_number", "gap"]
-    both = as_later.select(*columns, "change").unionByName(as_earlier.select(*columns, "change"))
-    return _sum_of_changes(both, columns)
+def changed_matches(moved: DataFrame, places: DataFrame) -> DataFrame:
+    """Matches won (1) and lost (-1) with the changes ``moved``.
+
+    ``places`` tells of each place how often it was current ``before`` them and ``after`` them.
+    Only the few rows of ``moved`` are copied to the cells around them, once for both directions.
+    A match can be won and lost in one batch; the two rows cancel each other out when read.
+    """
+    pairs = following_pairs(places, moved, least=-FOLLOWING_MINUTES)
+    place, other, gap = F.col("dr_number"), F.col("earlier_dr_number"), F.col("gap")
+    return pairs.where(((gap > 0) & (F.col("before") != 0)) | ((gap < 0) & (F.col("after") != 0))).select(
+        F.when(gap > 0, place).otherwise(other).alias("dr_number"),
+        F.when(gap > 0, other).otherwise(place).alias("earlier_dr_number"),
+        F.abs(gap).alias("gap"),
+        F.col("earlier_change").alias("change"),
+    )
 
 
 def update_matches(reports: DataFrame, batch_id: int, table: str) -> None:
@@ -82,18 +90,22 @@ def update_matches(reports: DataFrame, batch_id: int, table: str) -> None:
     # In order of time, so that a scan for some years skips the rest of the file.
     changelog.write_changes(f"{table}/places")(changes.sort("minute"), batch_id)
 
-    places = _log(spark, f"{table}/places", PLACES).where(F.col("_epoch") <= batch_id)
-    moved = _sum_of_changes(
-        places.where((F.col("_epoch") == batch_id) & F.col("minute").isNotNull()), PLACE_COLUMNS
-    )
+    places = _log(spark, f"{table}/places", PLACES).where((F.col("_epoch") <= batch_id) & F.col("minute").isNotNull())
+    changed = places.where(F.col("_epoch") == batch_id)
     reach = F.array(*[_year(F.col("minute") + shift) for shift in (-FOLLOWING_MINUTES, FOLLOWING_MINUTES)])
-    years = [row[0] for row in moved.select(F.explode(reach)).distinct().collect()]
-    near = places.where(F.col("year").isin(years))
-    before = _sum_of_changes(near.where(F.col("_epoch") < batch_id), PLACE_COLUMNS)
-    after = _sum_of_changes(near, PLACE_COLUMNS)
-    changelog.write_changes(f"{table}/matches")(changed_matches(moved, before, after), batch_id)
+    years = [row[0] for row in changed.select(F.explode(reach)).distinct().collect()]
+    earlier_change = F.when(F.col("_epoch") < batch_id, F.col("change")).otherwise(0)
+    near = (
+        places.where(F.col("year").isin(years))
+        .groupBy(*PLACE_COLUMNS)
+        .agg(F.sum(earlier_change).alias("before"), F.sum("change").alias("after"))
+    )
+    matches = changed_matches(_sum_of_changes(changed, PLACE_COLUMNS), near)
+    changelog.write_changes(f"{table}/matches")(matches, batch_id)
 
 
 def read_matches(spark: SparkSession, table: str) -> DataFrame:
     """The reports that follow others, by all reports so far."""
-    return count_followed(_sum_of_changes(_log(spark, f"{table}/matches", MATCHES), ["dr_number", "earlier_dr_number", "gap"]))
+    # Matches of a report come together once, for both the sum and the counts.
+    changes = _log(spark, f"{table}/matches", MATCHES).repartition("dr_number")
+    return count_followed(_sum_of_changes(changes, ["dr_number", "earlier_dr_number", "gap"]))

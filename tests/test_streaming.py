@@ -216,3 +216,17 @@ def test_live_followers_do_not_change_when_a_batch_runs_again(spark, small_dir,
         live_followups.update_matches(raw.where(F.col("dr_number") % 2 == batch_id), batch_id, table)
     want = followups.secondary_collisions(clean_incidents(raw)).collect()
     assert sorted(map(tuple, live_followups.read_matches(spark, table).collect())) == sorted(map(tuple, want))
+
+
+def test_live_followers_search_once_and_copy_only_what_moved(spark):
+    # Made-up places: report 2 moves away, report 4 arrives; both have neighbours in time on either side.
+    far, near = (0.5, -2.0), (0.6, -2.0)
+    moved = spark.createDataFrame([(2, 100, *near, -1), (2, 100, *far, 1), (4, 130, *near, 1)], "dr_number long, minute long, lat double, lon double, change long")
+    places = spark.createDataFrame(
+        [(1, 90, *near, 1, 1), (2, 100, *near, 1, 0), (2, 100, *far, 0, 1), (3, 120, *near, 1, 1), (4, 130, *near, 0, 1)],
+        "dr_number long, minute long, lat double, lon double, before long, after long",
+    )
+    found = live_followups.changed_matches(moved, places)
+    assert sorted(map(tuple, found.collect())) == [(2, 1, 10, -1), (3, 2, 20, -1), (4, 1, 40, 1), (4, 3, 10, 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1 and plan.count("Generate ") == 4
