@@ -54,8 +54,7 @@ def version_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def preference() -> Column:
-    """Sort key: the smallest key is the current version."""
+def _preferences() -> list[Column]:
     parts: list[Column] = [
         F.col("ingest_ts").isNull(),
         # A difference of local times: the session's time zone plays no part.
@@ -63,16 +62,28 @@ def preference() -> Column:
     ]
     for c in TIE_BREAK:
         parts += [F.col(c).isNull(), F.col(c)]
-    return F.struct(*parts)
+    return parts
+
+
+def preference() -> Column:
+    """Sort key: the smallest key is the current version."""
+    return F.struct(*_preferences())
+
+
+def current_version() -> Column:
+    """Aggregate: a struct with the columns after ``dr_number`` of the current version.
+
+    The sort key holds these columns, so each is kept once and not again as a value beside it.
+    """
+    return F.min(F.struct(*_preferences(), F.col("ingest_ts")))
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
     """One row per ``dr_number``: its current version."""
-    value = F.struct(*[F.col(c) for c in VERSION_COLUMNS[1:]])
     return (
         versions.groupBy("dr_number")
-        .agg(F.min_by(value, preference()).alias("_v"))
-        .select("dr_number", "_v.*")
+        .agg(current_version().alias("_v"))
+        .select("dr_number", *[f"_v.{c}" for c in VERSION_COLUMNS[1:]])
     )
 
 

@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from roadlens.operators.versions import latest_versions, version_rows
 from roadlens.plans import followups, hours
 from roadlens.plans.incidents import clean_incidents
 from roadlens.plans.incremental import UPSERT_LATEST_VERSIONS_SQL
@@ -161,6 +162,12 @@ def test_watermark_never_overcounts_in_many_batches(spark, small_dir, scratch):
     assert (got.window_end - got.window_start == pd.Timedelta(hours=1)).all()
 
 
+def test_current_versions_hold_each_value_once(spark, small_dir):
+    versions = version_rows(tables.collision_reports(spark, small_dir))
+    plan = latest_versions(versions)._jdf.queryExecution().optimizedPlan().toString()
+    assert "min(struct(" in plan and "min_by(" not in plan
+
+
 def test_reports_a_microsecond_apart_both_stay(spark, small_dir, scratch):
     report = tables.collision_reports(spark, small_dir).where("dr_number IS NOT NULL AND ingest_ts IS NOT NULL").limit(1)
     micros = [report.withColumn("ingest_ts", F.expr(f"timestamp_ntz'2024-05-01 10:00:00.00000{n}'")) for n in (1, 1, 2)]
