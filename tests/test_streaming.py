@@ -168,6 +168,14 @@ def test_current_versions_hold_each_value_once(spark, small_dir):
     assert "min(struct(" in plan and "min_by(" not in plan
 
 
+def test_state_rows_are_not_looked_up_to_count_them(spark, small_dir, scratch):
+    tables.collision_reports(spark, small_dir).coalesce(1).write.parquet(f"{scratch}/landing/one")
+    query = jobs.start_hourly_distribution(spark, f"{scratch}/landing/*", f"{scratch}/table", f"{scratch}/ckpt")
+    query.awaitTermination()
+    states = [state for progress in query.recentProgress for state in progress["stateOperators"]]
+    assert states and all(state["numRowsTotal"] <= 0 for state in states)
+
+
 def test_reports_a_microsecond_apart_both_stay(spark, small_dir, scratch):
     report = tables.collision_reports(spark, small_dir).where("dr_number IS NOT NULL AND ingest_ts IS NOT NULL").limit(1)
     micros = [report.withColumn("ingest_ts", F.expr(f"timestamp_ntz'2024-05-01 10:00:00.00000{n}'")) for n in (1, 1, 2)]
