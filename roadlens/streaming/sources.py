@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadlens.operators.cleaning import drop_empty_rows, normalize_text, row_digest
-from roadlens.operators.features import add_calendar_features
-from roadlens.schema import COLLISION_REPORTS, FEED_LINES, PROCESSED_COLUMNS, RAW_COLUMNS
+from roadlens.operators.cleaning import drop_empty_rows, normalize_text, row_keys, string_columns
+from roadlens.plans.incidents import with_features
+from roadlens.schema import COLLISION_REPORTS, FEED_LINES, PROCESSED_COLUMNS
 
 
 def report_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -25,20 +28,24 @@ def feed_line_stream(spark: SparkSession, landing: str, files_per_batch: int | N
     return reader.parquet(landing)
 
 
-def without_copies(reports: DataFrame) -> DataFrame:
+def without_copies(reports: DataFrame, prepare: Callable[[DataFrame], DataFrame] = drop_empty_rows) -> DataFrame:
     """Drop empty rows and exact copies, however much later than their original they arrive.
 
-    The de-duplication state never expires; it holds a digest of each row, not the row.
+    Copies have the same report number, arrival time and hashes of the whole row. The
+    de-duplication state never expires; it holds these four numbers, not the row. ``prepare`` drops
+    the empty rows and may add columns.
     """
-    rows = drop_empty_rows(reports).withColumn("_row", row_digest(reports))
-    return rows.dropDuplicates(["_row"]).drop("_row")
+    same = [F.col("dr_number").alias("_number"), F.col("ingest_ts").alias("_arrived"), *row_keys(reports)]
+    rows = prepare(reports)
+    keyed = rows.select("*", *same)
+    keys = [c for c in keyed.columns if c not in rows.columns]
+    return keyed.dropDuplicates(keys).drop(*keys)
 
 
 def processed_stream(reports: DataFrame) -> DataFrame:
     """Processed incidents from a report stream: the default cleaning, done incrementally."""
     return (
-        without_copies(reports)
-        .transform(normalize_text)
-        .transform(add_calendar_features)
+        without_copies(reports, with_features)
+        .transform(normalize_text, string_columns(reports))
         .select(*PROCESSED_COLUMNS)
     )

@@ -14,6 +14,7 @@ from roadlens.schema import COLLISION_REPORTS
 from roadlens.sources import feed, tables
 from roadlens.streaming import followups as live_followups
 from roadlens.streaming import jobs
+from roadlens.streaming.sources import processed_stream
 from tests.oracle import assert_matches
 
 SLICES = 4
@@ -162,6 +163,13 @@ def test_watermark_never_overcounts_in_many_batches(spark, small_dir, scratch):
     assert (got.window_end - got.window_start == pd.Timedelta(hours=1)).all()
 
 
+def test_copies_are_found_by_numbers_and_dates_read_once(spark, small_dir):
+    incidents = processed_stream(tables.collision_reports(spark, small_dir))
+    days = incidents.where("occurred_date IS NOT NULL").groupBy("occurred_date").count()
+    plan = days._jdf.queryExecution().optimizedPlan().toString()
+    assert "to_json" not in plan and plan.count("regexp_extract(") == 1
+
+
 def test_current_versions_hold_each_value_once(spark, small_dir):
     versions = version_rows(tables.collision_reports(spark, small_dir))
     plan = latest_versions(versions)._jdf.queryExecution().optimizedPlan().toString()
