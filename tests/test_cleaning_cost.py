@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from roadlens.functions.dates import parse_report_date
-from roadlens.functions.text import UNICODE_SPACES, clean_text
+from roadlens.functions.text import UNICODE_SPACES, clean_text, strip_unicode
 from roadlens.plans.flow import flow_matrix
 from roadlens.plans.incidents import clean_incidents, incidents_to_count
 from roadlens.schema import COLLISION_REPORTS
@@ -23,6 +23,12 @@ def test_text_is_trimmed_at_both_ends_without_a_regular_expression(spark):
     assert "regexp" not in _plan(df).lower()
 
 
+def test_plain_text_is_not_compared_with_every_unicode_space(spark):
+    df = spark.createDataFrame([("\t a b\n",), ("\u3000a\u00e9 ",), ("\u2003",), (None,)], "t string").select(strip_unicode(F.col("t")).alias("t"))
+    assert [r.t for r in df.collect()] == ["a b", "a\u00e9", "", None]
+    assert "octet_length" in _plan(df)
+
+
 def test_report_dates_of_every_accepted_shape(spark):
     day = dt.date(2019, 2, 3)
     expected = {
